@@ -51,4 +51,4 @@ def object_keys(message: str | Column) -> Column:
 def fixed2(c: str | Column) -> Column:
     """A number as text with exactly two decimals, rounded half up (4.125 gives '4.13')."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.2f", F.round(col, 2))
+    return F.when(col.isNotNull(), F.format_string("%.2f", F.round(col, 2)))
