@@ -123,19 +123,21 @@ def route_counts(rides: DataFrame) -> DataFrame:
     return rides.groupBy("month", "departure_name", "return_name").agg(F.count(F.lit(1)).alias("count"))
 
 
-ROUTE_ORDER = [F.asc_nulls_last("departure_name"), F.asc_nulls_last("return_name")]
+def route_order() -> list:
+    """Order of rows within a month: departure name, then return name, nulls last."""
+    return [F.asc_nulls_last("departure_name"), F.asc_nulls_last("return_name")]
 
 
 def write_route_files(counts: DataFrame, path: str) -> None:
     """One CSV with header per month, sorted by departure then return name; earlier results
     cleared first."""
-    write_sorted_partitions(counts, "month", ROUTE_ORDER, path, fmt="csv")
+    write_sorted_partitions(counts, "month", route_order(), path, fmt="csv")
 
 
 def run_rides_route_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = route_counts(_rides(spark, root))
     write_route_files(counts, fresh_path(spark, "rides", "route_counts"))
-    return counts.orderBy("month", *ROUTE_ORDER)
+    return counts.orderBy("month", *route_order())
 
 
 RIDES_ROUTE_COUNTS_SQL = f"""
