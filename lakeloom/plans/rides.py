@@ -618,19 +618,27 @@ RAW_KEY_PATTERN = r"^by_months/([^/_]+)_date\.csv$"
 PROCESSED_KEY_PATTERN = r"^processed_by_spark/([^/_]+)_modified\.csv$"
 
 
-def month_readiness(keys: DataFrame, key_col: str = "key") -> DataFrame:
-    """Per month with a counted key: whether the raw and the processed file exist, and
-    'ready' when both do. Keys outside the two folders or patterns are ignored."""
+def tag_keys(keys: DataFrame, key_col: str = "key") -> DataFrame:
+    """(month, is_raw, is_processed) for every key directly under one of the two folders with
+    its name pattern; other keys are dropped."""
     k = F.col(key_col)
     raw_m = F.regexp_extract(k, RAW_KEY_PATTERN, 1)
     proc_m = F.regexp_extract(k, PROCESSED_KEY_PATTERN, 1)
-    tagged = keys.select(
+    return keys.select(
         F.when(raw_m != "", raw_m).otherwise(F.when(proc_m != "", proc_m)).alias("month"),
         (raw_m != "").alias("is_raw"), (proc_m != "").alias("is_processed"),
     ).filter(F.col("month").isNotNull())
-    return readiness_status(
-        tagged.groupBy("month").agg(F.bool_or("is_raw").alias("has_raw"), F.bool_or("is_processed").alias("has_processed"))
-    )
+
+
+def month_flags(tagged: DataFrame) -> DataFrame:
+    """Per month, whether a raw and a processed key were seen. Flags only turn true."""
+    return tagged.groupBy("month").agg(F.max("is_raw").alias("has_raw"), F.max("is_processed").alias("has_processed"))
+
+
+def month_readiness(keys: DataFrame, key_col: str = "key") -> DataFrame:
+    """Per month with a counted key: whether the raw and the processed file exist, and
+    'ready' when both do. Keys outside the two folders or patterns are ignored."""
+    return readiness_status(month_flags(tag_keys(keys, key_col)))
 
 
 def readiness_status(flags: DataFrame) -> DataFrame:

@@ -16,10 +16,13 @@ log = logging.getLogger(__name__)
 _WRITE_CSV = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode", "encoding")}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: str | None = None) -> None:
     """CSV with header and no index column, replacing earlier output at ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE_CSV).csv(path)
+    writer = out.write.mode("overwrite").options(**_WRITE_CSV)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def write_sorted_partitions(
