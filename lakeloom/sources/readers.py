@@ -10,8 +10,11 @@ from lakeloom import schemas
 
 # CSV settings shared by readers and writers so free text round-trips exactly: quotes are
 # escaped by doubling, values spanning lines are one record, and spaces at the edges of a
-# value are kept. Zone-less timestamps keep their microseconds.
+# value are kept. Null is written as \N so that it stays apart from the empty string
+# (only the literal text \N would read back as null). Zone-less timestamps keep their
+# microseconds.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -99,7 +102,7 @@ def read_ride_export(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     """
     types = {f.name: f.dataType for f in schemas.BIKE_RIDES.fields}
     file_schema = T.StructType([T.StructField(clean, types[clean], True) for _, clean in schemas.RIDE_EXPORT_HEADER])
-    df = read_csv(spark, path, file_schema, multiLine="false")
+    df = read_csv(spark, path, file_schema, multiLine="false", nullValue="")
     return df.withColumn("source_file", F.col("_metadata.file_name")).select(*schemas.BIKE_RIDES.names)
 
 
