@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeloom import schemas
 from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, path_month, ride_key, to_decimal18, zero_if_missing
 from lakeloom.operators import latest_per_key, mean_of, rank_within, share, split_valid, upsert
-from lakeloom.sources import export, publish_partitions, read_export, write_sorted_partitions
+from lakeloom.sources import ParquetFolderWriter, export, publish_partitions, read_export, write_batches, write_sorted_partitions
 from lakeloom.sources.readers import load_table
 from lakeloom.session import fresh_path, use_utc
 
@@ -216,11 +216,21 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def load_raw_records(spark: SparkSession, records: DataFrame, current_path: str | None, out_path: str,
+                     batch_size: int = 1000) -> DataFrame:
+    """Upsert ride records into the keyed raw table at ``current_path`` (None: empty) and send
+    the result in batches per partition through a Parquet batch writer to ``out_path``.
+    Returns the writer's report: rows written and skipped per partition."""
+    current = spark.read.schema(schemas.RIDE_RECORD).parquet(current_path) if current_path else empty_like(
+        spark, schemas.RIDE_RECORD)
+    table = upsert(current, records, ["ride_id"])
+    return write_batches(table, lambda part: ParquetFolderWriter(out_path, part), batch_size)
+
+
 def run_rides_raw_records(spark: SparkSession, root: str) -> DataFrame:
     records, _ = ride_records(_rides(spark, root))
-    table = upsert(empty_like(spark, schemas.RIDE_RECORD), records, ["ride_id"])
     path = fresh_path(spark, "rides", "raw")
-    table.write.mode("overwrite").parquet(path)
+    load_raw_records(spark, records, None, path)
     return spark.read.schema(schemas.RIDE_RECORD).parquet(path)
 
 
@@ -329,7 +339,7 @@ def batch_load(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
 
     records, rejected = ride_records(rides)
     rejected.write.mode("overwrite").parquet(f"{out_root}/rejected")
-    upsert(empty_like(spark, schemas.RIDE_RECORD), records, ["ride_id"]).write.mode("overwrite").parquet(f"{out_root}/raw")
+    load_raw_records(spark, records, None, f"{out_root}/raw")
     upsert_keyed(spark, None, daily_metrics(rides), "ride_date", schemas.DAILY_RIDES, f"{out_root}/daily")
     upsert_keyed(spark, None, monthly_metrics(rides), "month", schemas.MONTHLY_RIDES, f"{out_root}/monthly")
 

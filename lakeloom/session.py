@@ -36,3 +36,38 @@ def use_utc(spark: SparkSession) -> None:
     with no daylight-saving gaps.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lakeloom`` importable on executors before a step runs Python code there.
+
+    Zips the installed package once per application and adds it with ``addPyFile``, as
+    ``--py-files`` would. The zip goes to the shared root when that is a local path, else to
+    the driver's temporary folder, from where Spark serves it to the executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import lakeloom
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(lakeloom.__file__))
+    root = shared_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = os.path.join(local, "lakeloom", "pyfiles") if "://" not in local else tempfile.gettempdir()
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"lakeloom-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -4,11 +4,17 @@ deletes files on its own."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any, Protocol
+from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, types as T
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 
+from pyspark.sql import Column, DataFrame, SparkSession, types as T
+
+from lakeloom.session import ship_package
 from lakeloom.sources.readers import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -67,49 +73,88 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> Non
 
 
 class BatchWriter(Protocol):
-    def write(self, rows: list[Row]) -> None: ...
+    """Receives Arrow record batches of one partition; ``close`` is called once at the end."""
+
+    def write(self, batch: pa.RecordBatch) -> None: ...
     def close(self) -> None: ...
 
 
+REPORT_SCHEMA = "partition int, written bigint, failed bigint, errors array<string>"
+
+
 def write_batches(
     df: DataFrame,
-    open_writer: Callable[[], BatchWriter],
-    batch_size: int = 500,
-    on_error: Callable[[Row, Exception], Any] | None = None,
-) -> None:
-    """Send every row to a caller-supplied writer, one writer per partition, in batches.
-
-    When a batch fails, its rows are retried one by one: a failing row is reported through
-    ``on_error`` (logged by default) and skipped, and the load goes on.
+    open_writer: Callable[[int], BatchWriter],
+    batch_size: int = 1000,
+    max_reported: int = 100,
+) -> DataFrame:
+    """Send every row to a caller-supplied writer, one writer per partition, ``batch_size``
+    rows per Arrow batch. Rows cross to Python as Arrow batches, never one by one.
+
+    When a batch fails, its rows are retried one at a time. A failing row is reported and
+    skipped, and the load goes on. ``open_writer`` gets the partition id, so a writer can
+    name its output deterministically and a retried task overwrites what a lost attempt
+    wrote. Returns one report row per partition (rows written, rows failed, the first
+    errors), already computed.
     """
 
-    def send(rows: Iterable[Row]) -> None:
-        writer = open_writer()
-        report = on_error or (lambda row, exc: log.warning("row skipped: %s (%s)", row, exc))
-
-        def flush(batch: list[Row]) -> None:
-            try:
-                writer.write(batch)
-            except Exception:
-                for row in batch:
-                    try:
-                        writer.write([row])
-                    except Exception as exc:
-                        report(row, exc)
-
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        writer = open_writer(part)
+        written = failed = 0
+        errors: list[str] = []
         try:
-            batch: list[Row] = []
-            for row in rows:
-                batch.append(row)
-                if len(batch) >= batch_size:
-                    flush(batch)
-                    batch = []
-            if batch:
-                flush(batch)
+            for big in batches:
+                for start in range(0, big.num_rows, batch_size):
+                    batch = big.slice(start, batch_size)
+                    try:
+                        writer.write(batch)
+                        written += batch.num_rows
+                    except Exception:
+                        for i in range(batch.num_rows):
+                            row = batch.slice(i, 1)
+                            try:
+                                writer.write(row)
+                                written += 1
+                            except Exception as exc:
+                                failed += 1
+                                if len(errors) < max_reported:
+                                    errors.append(f"{row.to_pylist()[0]}: {exc}")
         finally:
             writer.close()
+        if failed:
+            log.warning("partition %d: %d rows skipped", part, failed)
+        yield pa.RecordBatch.from_pydict(
+            {"partition": [part], "written": [written], "failed": [failed], "errors": [errors]},
+            schema=pa.schema([("partition", pa.int32()), ("written", pa.int64()), ("failed", pa.int64()),
+                              ("errors", pa.list_(pa.string()))]),
+        )
+
+    ship_package(df.sparkSession)
+    report = df.mapInArrow(send, REPORT_SCHEMA)
+    rows = report.collect()
+    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+
+
+class ParquetFolderWriter:
+    """A batch writer that stores each batch as one Parquet file in a shared folder.
+
+    Files are named by partition and batch number. A retried task rewrites the same names,
+    so lost executors leave no duplicates behind.
+    """
+
+    def __init__(self, folder: str, partition: int):
+        self.fs, self.root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
+        self.fs.create_dir(self.root, recursive=True)
+        self.partition, self.n = partition, 0
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        path = f"{self.root}/part-{self.partition:05d}-{self.n:06d}.parquet"
+        pq.write_table(pa.Table.from_batches([batch]), path, filesystem=self.fs)
+        self.n += 1
 
-    df.foreachPartition(send)
+    def close(self) -> None:
+        pass
 
 
 def export(df: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -83,17 +83,17 @@ def test_ride_export_with_byte_order_mark(spark, scratch):
 
 
 class Collect:
-    """Writer for the test: appends rows to a JSON-lines file, refusing negative values."""
+    """Writer for the test: appends batches to a JSON-lines file, refusing negative values."""
 
-    def __init__(self, folder):
-        self.path = os.path.join(folder, f"part-{os.getpid()}-{id(self)}.jsonl")
-        self.f = open(self.path, "a")
+    def __init__(self, folder, partition):
+        self.f = open(os.path.join(folder, f"part-{partition}.jsonl"), "w")
 
-    def write(self, rows):
-        if any(r.x < 0 for r in rows):
+    def write(self, batch):
+        values = batch.column(0).to_pylist()
+        if any(v < 0 for v in values):
             raise ValueError("negative")
-        for r in rows:
-            self.f.write(json.dumps(r.asDict()) + "\n")
+        for v in values:
+            self.f.write(json.dumps({"x": v}) + "\n")
 
     def close(self):
         self.f.close()
@@ -103,9 +103,20 @@ def test_write_batches_skips_failing_rows(spark, scratch):
     folder = f"{scratch}/sink"
     os.makedirs(folder)
     df = spark.range(0, 50, numPartitions=3).select(F.when(F.col("id") == 7, -1).otherwise(F.col("id")).alias("x"))
-    write_batches(df, lambda: Collect(folder), batch_size=10)
+    report = write_batches(df, lambda p: Collect(folder, p), batch_size=10).collect()
     written = [json.loads(line)["x"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))]
     assert sorted(written) == [i for i in range(50) if i != 7]
+    assert sum(r.failed for r in report) == 1 and sum(r.written for r in report) == 49
+    assert any("negative" in e for r in report for e in r.errors)
+
+
+def test_parquet_folder_writer_round_trip(spark, scratch):
+    from lakeloom.sources import ParquetFolderWriter
+    df = spark.range(0, 1000, numPartitions=4).select("id", (F.col("id") * 2).alias("y"))
+    write_batches(df, lambda p: ParquetFolderWriter(f"{scratch}/pq", p), batch_size=100)
+    write_batches(df, lambda p: ParquetFolderWriter(f"{scratch}/pq", p), batch_size=100)
+    back = spark.read.parquet(f"{scratch}/pq")
+    assert back.count() == 1000 and back.agg(F.sum("y")).first()[0] == 999000
 
 
 def test_drop_index_column(spark, scratch):
