@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeloom import schemas
 from lakeloom.functions import clean_text, day_key, day_start, fixed2, hours_between, month_key, parse_review_time, row_document
-from lakeloom.operators import blank_to_null, count_where, fill_strings, latest_per_key, share, top_k
+from lakeloom.operators import blank_to_null, count_where, exact_median, fill_strings, latest_per_key, share, top_k
 from lakeloom.sources import read_csv, replace_all, write_csv
 from lakeloom.sources.readers import load_table
 from lakeloom.session import fresh_path, use_utc
@@ -234,12 +234,12 @@ def reply_latency(reviews: DataFrame) -> DataFrame:
     """Per month of review: reviews, replied reviews and the exact median reply time in hours."""
     parsed = reviews.select(
         parse_review_time("at").alias("at"), parse_review_time("replied_at").alias("replied_at")
-    ).filter(F.col("at").isNotNull())
-    return parsed.groupBy(month_key("at").alias("month")).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count("replied_at").alias("replied"),
-        F.percentile(hours_between("at", "replied_at"), F.lit(0.5)).alias("median_reply_hours"),
-    )
+    ).filter(F.col("at").isNotNull()).select(
+        month_key("at").alias("month"), "replied_at", hours_between("at", "replied_at").alias("hours"))
+    counts = parsed.groupBy("month").agg(F.count(F.lit(1)).alias("reviews"), F.count("replied_at").alias("replied"))
+    medians = exact_median(parsed, ["month"], "hours", bucket_width=1.0)
+    return counts.join(medians, "month", "left").select(
+        "month", "reviews", "replied", F.col("median").alias("median_reply_hours"))
 
 
 def run_reviews_reply_latency(spark: SparkSession, root: str) -> DataFrame:

@@ -68,3 +68,21 @@ def test_split_valid_reports_reason(spark):
 def test_drop_leading(spark):
     df = spark.createDataFrame([(0, "a", 1)], "_c0 int, b string, c int")
     assert drop_leading(df, 1).columns == ["b", "c"]
+
+
+def test_exact_median_matches_sorting(spark):
+    import random
+    from lakeloom.operators import exact_median
+    rnd = random.Random(3)
+    rows = [("a", rnd.choice([1.5, 2.0, 2.0, 7.25, -3.0, 40.0])) for _ in range(101)]
+    rows += [("b", float(x)) for x in (4, 1, 3, 2)] + [("c", None), ("d", 5.0)] + [("h", 2.0)] * 3000 + [("h", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", bucket_width=2.0).collect()}
+
+    def med(xs):
+        xs = sorted(xs)
+        n = len(xs)
+        return (xs[(n - 1) // 2] + xs[n // 2]) / 2
+
+    want = {g: med([v for k, v in rows if k == g and v is not None]) for g in "abdh"}
+    assert got == want
