@@ -301,9 +301,10 @@ def city_category_hours(rental, renter, address, inventory, film, film_category,
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(film.select("film_id"), "film_id", "left_semi")
     )
-    per_film = per_rental.groupBy("city_name", "film_id").agg(F.sum("hours").alias("hours"))
+    # Films have about one category each, so the bridge barely multiplies rentals; one
+    # aggregation after it is cheaper than pre-aggregating per (city, film).
     return (
-        per_film.join(_film_category_names(film_category, category), "film_id")
+        per_rental.join(_film_category_names(film_category, category), "film_id")
         .groupBy("city_name", F.col("category").alias("category_name"))
         .agg(F.sum("hours").cast("bigint").alias("total_hours"))
     )
