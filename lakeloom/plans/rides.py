@@ -422,7 +422,8 @@ def run_station_daily_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 STATION_DAILY_BALANCE_SQL = f"""
-SELECT station_id, day, sum(d) AS departures, sum(r) AS returns, sum(r) - sum(d) AS net FROM (
+SELECT station_id, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(r) AS BIGINT) AS returns,
+       CAST(sum(r) - sum(d) AS BIGINT) AS net FROM (
   SELECT departure_id AS station_id, CAST({_parse_sql('departure')} AS DATE) AS day, 1 AS d, 0 AS r FROM bike_rides
   UNION ALL
   SELECT return_id, CAST({_parse_sql('"return"')} AS DATE), 0, 1 FROM bike_rides
