@@ -601,3 +601,45 @@ JOIN film_category fc ON fc.film_id = i.film_id
 JOIN category c ON c.category_id = fc.category_id
 GROUP BY i.store_id, c.name
 """
+
+
+# --- late_returns_by_store_category -------------------------------------------------------
+
+def late_returns_by_store_category(rental, inventory, film, film_category, category) -> DataFrame:
+    """Per store of the copy and category name of its film: returned rentals, those kept
+    longer than the film's rental_duration in days, and their share."""
+    copies = inventory.select("inventory_id", "store_id", "film_id").join(
+        film.select("film_id", "rental_duration"), "film_id")
+    returned = (
+        rental.filter(F.col("return_date").isNotNull())
+        .select("inventory_id", "rental_date", "return_date")
+        .join(copies, "inventory_id")
+        .select("store_id", "film_id",
+                (F.col("return_date") > F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))).alias("late"))
+    )
+    per_film = returned.groupBy("store_id", "film_id").agg(
+        F.count(F.lit(1)).alias("returned"), count_where(F.col("late")).alias("late"))
+    return (
+        per_film.join(_film_category_names(film_category, category), "film_id")
+        .groupBy("store_id", "category")
+        .agg(F.sum("returned").cast("bigint").alias("returned"), F.sum("late").cast("bigint").alias("late"))
+        .withColumn("late_share", F.col("late") / F.col("returned"))
+    )
+
+
+def run_late_returns_by_store_category(spark: SparkSession, root: str) -> DataFrame:
+    return late_returns_by_store_category(*_tables(spark, root, "rental", "inventory", "film", "film_category", "category"))
+
+
+LATE_RETURNS_BY_STORE_CATEGORY_SQL = """
+SELECT i.store_id, c.name AS category, count(*) AS returned,
+       count(*) FILTER (WHERE r.return_date > r.rental_date + f.rental_duration * INTERVAL 1 DAY) AS late,
+       (count(*) FILTER (WHERE r.return_date > r.rental_date + f.rental_duration * INTERVAL 1 DAY))::DOUBLE / count(*) AS late_share
+FROM rental r
+JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film f ON f.film_id = i.film_id
+JOIN film_category fc ON fc.film_id = i.film_id
+JOIN category c ON c.category_id = fc.category_id
+WHERE r.return_date IS NOT NULL
+GROUP BY i.store_id, c.name
+"""

@@ -664,3 +664,34 @@ def object_event_keys(messages: DataFrame) -> DataFrame:
 
     return messages.select("event_id", F.explode(object_keys("message")).alias("o")).select(
         "event_id", F.col("o.bucket").alias("bucket"), F.col("o.key").alias("key"))
+
+
+# --- station pair flows -------------------------------------------------------------------
+
+def station_pair_flows(rides_df: DataFrame) -> DataFrame:
+    """Per month and unordered pair of distinct station ids (station_a < station_b): rides
+    from a to b, rides from b to a, and the net flow toward b. One groupBy on the ordered
+    pair key; each ride lands on exactly one side."""
+    d, r = F.col("departure_id"), F.col("return_id")
+    keyed = rides_df.filter(d.isNotNull() & r.isNotNull() & (d != r)).select(
+        "month", F.least(d, r).alias("station_a"), F.greatest(d, r).alias("station_b"), (d < r).alias("a_to_b"))
+    return (
+        keyed.groupBy("month", "station_a", "station_b")
+        .agg(F.count_if("a_to_b").alias("a_to_b"), F.count_if(~F.col("a_to_b")).alias("b_to_a"))
+        .withColumn("net_to_b", F.col("a_to_b") - F.col("b_to_a"))
+    )
+
+
+def run_rides_station_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    return station_pair_flows(_rides(spark, root))
+
+
+RIDES_STATION_PAIR_FLOWS_SQL = f"""
+SELECT month, least(departure_id, return_id) AS station_a, greatest(departure_id, return_id) AS station_b,
+       count(*) FILTER (WHERE departure_id < return_id) AS a_to_b,
+       count(*) FILTER (WHERE departure_id > return_id) AS b_to_a,
+       count(*) FILTER (WHERE departure_id < return_id) - count(*) FILTER (WHERE departure_id > return_id) AS net_to_b
+FROM ({_RIDES_SQL}) r
+WHERE departure_id IS NOT NULL AND return_id IS NOT NULL AND departure_id <> return_id
+GROUP BY 1, 2, 3
+"""
