@@ -16,7 +16,7 @@ from lakeloom import schemas
 from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, path_month, ride_key, to_decimal18, zero_if_missing
 from lakeloom.operators import latest_per_key, mean_of, rank_within, share, split_valid, upsert
 from lakeloom.sources import ParquetFolderWriter, export, publish_partitions, read_export, write_batches, write_sorted_partitions
-from lakeloom.sources.readers import load_table
+from lakeloom.sources.readers import load_table, read_ride_export
 from lakeloom.session import fresh_path, use_utc
 
 RAW_COLUMNS = schemas.BIKE_RIDES.names
@@ -76,11 +76,15 @@ def read_month_folders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RIDES).parquet(path).select(*RIDE_COLUMNS)
 
 
-def run_rides_split_by_month(spark: SparkSession, root: str) -> DataFrame:
-    rides = split_by_month(_raw(spark, root))
-    path = fresh_path(spark, "rides", "by_month")
-    write_month_folders(rides, path)
-    return read_month_folders(spark, path)
+def split_export(spark: SparkSession, export_paths, months_path: str, quarantine_path: str,
+                 null_value: str = "") -> DataFrame:
+    """Read monthly ride export files with the declared schema, publish the readable rides
+    as month folders (months present replaced, others kept), and store the unreadable
+    rows with their reason. Returns the rides read back from the month folders."""
+    raw = read_ride_export(spark, export_paths, null_value)
+    write_month_folders(split_by_month(raw), months_path)
+    quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+    return read_month_folders(spark, months_path)
 
 
 def run_rides_quarantine(spark: SparkSession, root: str) -> DataFrame:

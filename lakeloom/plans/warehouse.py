@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from lakeloom import schemas
 from lakeloom.operators import drop_leading
 from lakeloom.plans import rentals
-from lakeloom.sources import export, read_csv, read_export, read_json, read_source_table, write_csv, write_jdbc
+from lakeloom.sources import (
+    ParquetFolderWriter, export, read_csv, read_export, read_json, read_source_table, write_batches, write_csv, write_jdbc,
+)
 from lakeloom.sources.readers import load_table
 from lakeloom.session import fresh_path, use_utc
 
@@ -45,11 +47,13 @@ def snapshot_tables(
     tables: Mapping[str, tuple[T.StructType, str]] = schemas.RENTAL_TABLES,
     namespace: str | None = None,
     num_partitions: int = 8,
+    large_tables: tuple[str, ...] = ("rental", "payment"),
 ) -> DataFrame:
     """Copy every source table into the lake with its declared schema.
 
     ``source`` is a JDBC URL (read in parallel ranges of each table's key) or a folder of
-    Parquet tables. Each copy is written to ``dest_root/<table>.parquet``, replacing an
+    Parquet tables. Large tables are written range-partitioned on their key, so each file
+    covers one key range and its statistics let later reads skip files by key. Each copy is written to ``dest_root/<table>.parquet``, replacing an
     earlier copy, so the lake folder can be read like the source. Copies are registered in
     ``namespace`` when one is given. Returns (table_name,
     row_count) counted on the written copies.
@@ -60,8 +64,10 @@ def snapshot_tables(
     counts = []
     for name, (schema, key) in tables.items():
         path = f"{dest_root}/{name}.parquet"
-        read_source_table(spark, source, name, schema, key=key, num_partitions=num_partitions).write.mode(
-            "overwrite").parquet(path)
+        copy = read_source_table(spark, source, name, schema, key=key, num_partitions=num_partitions)
+        if name in large_tables:
+            copy = copy.repartitionByRange(num_partitions, key)
+        copy.write.mode("overwrite").parquet(path)
         if namespace:
             spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
             spark.catalog.createTable(f"{quote(namespace)}.{quote(name)}", path=path, source="parquet", schema=schema)
@@ -272,14 +278,14 @@ def load_json_files(
     """Parse JSON files with a declared schema and load them into a relational table.
 
     ``target`` is ``jdbc:<url>#<table>``, loaded in batches of ``batch_size``, or a lake
-    folder written as Parquet. Returns the loaded rows.
+    folder filled batch by batch through a Parquet batch writer. Returns the loaded rows.
     """
     rows = read_json(spark, line_paths, schema, array_paths)
     if target.startswith("jdbc:"):
         url, table = target.rsplit("#", 1)
         write_jdbc(rows, url, table, jdbc_properties, batch_size=batch_size, mode="overwrite")
         return spark.read.jdbc(url, table, properties=jdbc_properties or {})
-    rows.write.mode("overwrite").option("maxRecordsPerFile", batch_size * 100).parquet(target)
+    write_batches(rows, lambda part: ParquetFolderWriter(target, part), batch_size)
     return spark.read.schema(schema).parquet(target)
 
 

@@ -93,16 +93,17 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType, glob
     )
 
 
-def read_ride_export(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_ride_export(spark: SparkSession, path: str | Sequence[str], null_value: str = "") -> DataFrame:
     """Monthly ride export files (header as the bike-share system writes it) with clean names.
 
     The file's header names contain spaces and dots, so the file is read by position with a
     declared schema and the columns come out under their clean names. ``source_file`` is
-    the base name of the file each row came from.
+    the base name of the file each row came from. ``null_value`` is the file's text for a
+    missing value (empty by default).
     """
     types = {f.name: f.dataType for f in schemas.BIKE_RIDES.fields}
     file_schema = T.StructType([T.StructField(clean, types[clean], True) for _, clean in schemas.RIDE_EXPORT_HEADER])
-    df = read_csv(spark, path, file_schema, multiLine="false", nullValue="")
+    df = read_csv(spark, path, file_schema, multiLine="false", nullValue=null_value)
     return df.withColumn("source_file", F.col("_metadata.file_name")).select(*schemas.BIKE_RIDES.names)
 
 

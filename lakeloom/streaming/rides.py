@@ -44,7 +44,8 @@ def rollup_stream(
     the days (or months) the batch touched from all rows landed so far, and upsert them.
 
     The recompute joins the landed rows with the touched months on the partition column,
-    so dynamic partition pruning reads only those months' folders.
+    so dynamic partition pruning reads only those months' folders. The file source takes
+    each file name once, so new or corrected data must arrive under a new file name.
     """
     landed_path, table = f"{work}/landed", f"{work}/{level}"
 
