@@ -67,8 +67,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def write_month_folders(rides: DataFrame, path: str) -> None:
-    """One folder per month (``month=yyyy-MM``); months present are replaced, others kept."""
-    publish_partitions(rides, path, "month")
+    """One folder per month (``month=yyyy-MM``); months present are replaced, others kept.
+
+    Rows are range-partitioned on (month, departure) first. Each task then writes one
+    contiguous slice, so a month gets a few large files instead of one per scan task,
+    and a month holding a large share of the rides is split across many tasks.
+    """
+    publish_partitions(rides.repartitionByRange("month", "departure"), path, "month")
 
 
 def read_month_folders(spark: SparkSession, path: str) -> DataFrame:

@@ -132,3 +132,34 @@ def test_readiness_stream_in_either_order(spark, scratch):
         f.write(json.dumps({"event_id": 3, "message": msg("by_months/2021-04_date.csv")}) + "\n")
     ride_streams.readiness_stream(spark, landing, table, ckpt)
     assert [tuple(r) for r in ride_streams.read_readiness(spark, table).collect()] == [("2021-04", True, True, "ready")]
+
+
+def _replay_last_batch(checkpoint):
+    """Make the next start re-run the last micro-batch: its offsets stay, its commit goes.
+    The checkpoint belongs to this test."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    landing = f"{scratch}/land"
+    _land_csv(spark, _rides(spark, [("2022-05-01 08:00:00", 10.0), ("2022-05-01 09:00:00", 30.0)]), landing,
+              "2022-05_date.csv", scratch)
+    work, ckpt = f"{scratch}/work", f"{scratch}/ckpt"
+    counts, cckpt = f"{scratch}/counts", f"{scratch}/cckpt"
+    raw, rckpt = f"{scratch}/raw", f"{scratch}/rckpt"
+    ride_streams.rollup_stream(spark, landing, work, ckpt, "day")
+    ride_streams.route_counts_stream(spark, landing, counts, cckpt)
+    ride_streams.raw_landing(spark, landing, raw, rckpt)
+    for c in (ckpt, cckpt, rckpt):
+        _replay_last_batch(c)
+    ride_streams.rollup_stream(spark, landing, work, ckpt, "day")
+    ride_streams.route_counts_stream(spark, landing, counts, cckpt)
+    ride_streams.raw_landing(spark, landing, raw, rckpt)
+    assert [r.avg_distance for r in ride_streams.read_rollup(spark, work, "day").collect()] == [20.0]
+    assert [r["count"] for r in ride_streams.read_route_counts(spark, counts).collect()] == [2]
+    assert ride_streams.read_raw_landing(spark, raw).count() == 2
