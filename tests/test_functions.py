@@ -14,6 +14,7 @@ def one(spark, col, data, schema):
 
 
 def test_clean_text_keeps_letters_space_and_punctuation(spark):
+    # Review snippets made up for the test.
     rows = [("\tcafé 5-star!\n",), ("a b",), ("😀😀😀",), ("  It's ok, really?  ",), ("　x ",)]
     assert one(spark, clean_text("s"), rows, "s string") == ["caf star!", "a b", "", "It's ok, really?", "x"]
 

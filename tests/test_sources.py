@@ -44,6 +44,7 @@ def test_replace_all_skips_empty_input(spark, scratch):
 
 
 def test_input_status_counts_data_rows(spark, scratch):
+    # Review export rows made up for the test.
     folder = f"{scratch}/in"
     os.makedirs(folder)
     header = ",".join(schemas.APP_REVIEWS.names)
