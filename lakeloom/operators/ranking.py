@@ -26,9 +26,17 @@ def rank_within(
     ``metric``. Ties share a rank and leave gaps, and null metrics rank after all values.
     With ``max_rank``, only rows ranked at most that are kept, so a group may keep more
     than ``max_rank`` rows when there are ties.
+
+    Without ``by`` the rank is global. A global window has a single partition: with
+    ``max_rank`` it sees at most that many rows; without it, it sees one row per distinct
+    value, so use that only on small results.
     """
     by = list(by)
     hist = df.groupBy(*by, metric).agg(F.count(F.lit(1)).alias("_n"))
+    if not by and max_rank is not None:
+        # A value ranked at most k is among the k largest distinct values, so the single
+        # window partition of a global ranking only ever sees k rows (distributed top-k).
+        hist = hist.orderBy(F.col(metric).desc_nulls_last()).limit(max_rank)
     above = Window.partitionBy(*by).orderBy(F.col(metric).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
