@@ -129,3 +129,21 @@ def test_readiness_needs_both_keys(spark):
     got = sorted(tuple(r) for r in rides.month_readiness(df).collect())
     assert got == [("2021-04", True, True, "ready"), ("2021-05", True, False, "waiting"),
                    ("2021-08", False, True, "waiting")]
+
+
+def test_export_holds_every_row_of_a_large_table(spark, scratch):
+    big = spark.range(60000).select(
+        F.col("id").cast("string").alias("month"),
+        *[(F.col("id") / 7).cast("decimal(38,18)").alias(c) for c in ["avg_distance", "avg_duration", "avg_speed_kmh", "avg_temp"]],
+    )
+    big.write.parquet(f"{scratch}/monthly")
+    odd = spark.createDataFrame([('a,"b"\nc', None, None, None, None)], schemas.MONTHLY_RIDES)
+    odd.write.mode("append").parquet(f"{scratch}/monthly")
+    got = rides.export_tables(spark, {"monthly": (f"{scratch}/monthly", schemas.MONTHLY_RIDES)}, f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [("monthly", 60001)]
+    size = sum(os.path.getsize(os.path.join(dp, f)) for dp, _, fs in os.walk(f"{scratch}/out") for f in fs)
+    assert size > 1_000_000
+    from lakeloom.sources import read_export
+    back = read_export(spark, f"{scratch}/out/monthly", schemas.MONTHLY_RIDES, "csv")
+    assert back.filter(F.col("month") == 'a,"b"\nc').count() == 1
+    assert back.exceptAll(spark.read.schema(schemas.MONTHLY_RIDES).parquet(f"{scratch}/monthly")).count() == 0
