@@ -8,7 +8,6 @@ from lakeloom import schemas
 from lakeloom.functions import clean_text, day_start
 from lakeloom.operators import top_k
 from lakeloom.plans import reviews
-from lakeloom.sources import replace_all
 from lakeloom.streaming.changelog import read_current, write_changes
 from lakeloom.streaming.sources import review_stream
 
