@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Review times: ISO date-time with seconds, or a bare ISO date meaning midnight.
-REVIEW_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
-# Ride times: ISO with optional seconds, or day-first with optional seconds (03/04/2022 is 3 April).
-RIDE_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "d/M/yyyy H:mm:ss", "d/M/yyyy H:mm"]
+# Accepted timestamp text. Review times: ISO date-time with seconds, or a bare ISO date
+# meaning midnight. Ride times: ISO with optional seconds, or day-first with optional
+# seconds (03/04/2022 is 3 April). The shape is checked with a pattern, day-first text is
+# reordered into ISO, and the ISO text is cast to timestamp_ntz. That cast rejects
+# impossible dates and times (2022-02-30, 25:61) and never involves a time zone.
+REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -16,20 +20,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse(c: Column, formats: list[str]) -> Column:
-    # try_to_timestamp is strict: impossible dates and trailing text give null. The parse
-    # goes through the session-zoned type; callers pin the session to UTC.
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]).cast("timestamp_ntz")
-
-
 def parse_review_time(c: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' to timestamp_ntz; anything else is null."""
-    return _parse(_col(c), REVIEW_TIME_FORMATS)
+    col = _col(c)
+    return F.when(col.rlike(REVIEW_TIME_PATTERN), col.try_cast("timestamp_ntz"))
 
 
 def parse_ride_time(c: str | Column) -> Column:
     """ISO or day-first ride time text to timestamp_ntz; ISO text is never read day-first."""
-    return _parse(_col(c), RIDE_TIME_FORMATS)
+    col = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(col, DAY_FIRST_PATTERN, i)
+
+    as_iso = F.concat(part(3), F.lit("-"), F.lpad(part(2), 2, "0"), F.lit("-"), F.lpad(part(1), 2, "0"), F.lit(" "),
+                      F.lpad(part(4), 2, "0"), F.lit(":"), part(5), part(6))
+    return F.when(col.rlike(ISO_TIME_PATTERN), col.try_cast("timestamp_ntz")).when(
+        col.rlike(DAY_FIRST_PATTERN), as_iso.try_cast("timestamp_ntz"))
 
 
 def month_key(ts: str | Column) -> Column:
@@ -44,7 +51,7 @@ def day_key(ts: str | Column) -> Column:
 
 def day_start(ts: str | Column) -> Column:
     """Midnight of the timestamp's day, as a timestamp_ntz."""
-    return F.date_trunc("day", _col(ts)).cast("timestamp_ntz")
+    return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

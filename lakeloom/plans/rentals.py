@@ -11,20 +11,16 @@ with ``rank_within``, which never sorts a whole group in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeloom.functions import full_name, month_key, whole_hours
 from lakeloom.operators import count_where, keep_max, rank_within, top_k
 from lakeloom.sources import load_table
-from lakeloom.session import use_utc
 
 MONEY = "decimal(15,2)"
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
     return [load_table(spark, root, n) for n in names]
 
 
@@ -364,11 +360,12 @@ CITY_CATEGORY_HOURS_ALL_SQL = _KEEP_MAX_SQL.format(inner=_CITY_HOURS_SQL.format(
 
 # --- open_rentals_age ---------------------------------------------------------------------
 
-OPEN_RENTALS_AS_OF = dt.datetime(2025, 10, 1, 0, 0, 0)
+OPEN_RENTALS_AS_OF = "2025-10-01 00:00:00"
 
 
-def open_rentals_age(rental, inventory, film, as_of: dt.datetime = OPEN_RENTALS_AS_OF) -> DataFrame:
-    """Unreturned rentals with their film title and whole hours out at ``as_of``."""
+def open_rentals_age(rental, inventory, film, as_of: str = OPEN_RENTALS_AS_OF) -> DataFrame:
+    """Unreturned rentals with their film title and whole hours out at ``as_of``
+    ('yyyy-MM-dd HH:mm:ss', zone-less)."""
     copies = inventory.select("inventory_id", "film_id").join(film.select("film_id", "title"), "film_id", "left")
     return (
         rental.filter(F.col("return_date").isNull())

@@ -14,13 +14,12 @@ from lakeloom.functions import clean_text, day_key, day_start, fixed2, hours_bet
 from lakeloom.operators import blank_to_null, count_where, exact_median, fill_strings, latest_per_key, share, top_k
 from lakeloom.sources import read_csv, replace_all, write_csv
 from lakeloom.sources.readers import load_table
-from lakeloom.session import fresh_path, use_utc
+from lakeloom.session import fresh_path
 
 REVIEW_COLUMNS = schemas.APP_REVIEWS.names
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return load_table(spark, root, "app_reviews").select(*REVIEW_COLUMNS)
 
 

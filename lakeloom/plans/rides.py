@@ -17,7 +17,7 @@ from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, pa
 from lakeloom.operators import latest_per_key, mean_of, rank_within, share, split_valid, upsert
 from lakeloom.sources import ParquetFolderWriter, export, publish_partitions, read_export, write_batches, write_sorted_partitions
 from lakeloom.sources.readers import load_table, read_ride_export
-from lakeloom.session import fresh_path, use_utc
+from lakeloom.session import fresh_path
 
 RAW_COLUMNS = schemas.BIKE_RIDES.names
 RIDE_COLUMNS = schemas.RIDES.names
@@ -25,7 +25,6 @@ MEASURES = schemas.RIDE_MEASURES
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return load_table(spark, root, "bike_rides").select(*RAW_COLUMNS)
 
 

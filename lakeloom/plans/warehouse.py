@@ -15,7 +15,7 @@ from lakeloom.sources import (
     ParquetFolderWriter, export, read_csv, read_export, read_json, read_source_table, write_batches, write_csv, write_jdbc,
 )
 from lakeloom.sources.readers import load_table
-from lakeloom.session import fresh_path, use_utc
+from lakeloom.session import fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,6 @@ def snapshot_tables(
     ``namespace`` when one is given. Returns (table_name,
     row_count) counted on the written copies.
     """
-    use_utc(spark)
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)} LOCATION '{dest_root}/_namespace'")
     counts = []
@@ -197,7 +196,6 @@ def backfill(payment: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def run_backfill_by_parameters(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     return backfill(load_table(spark, root, "payment"), spark.sql(backfill_values_sql()))
 
 
@@ -235,7 +233,6 @@ def staged_load(
 
 
 def run_staged_transform_load(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
     rental, payment = load_table(spark, root, "rental"), load_table(spark, root, "payment")
     return staged_load(spark, lambda: rental_revenue(rental, payment),
                        fresh_path(spark, "stage", "rental_revenue"), fresh_path(spark, "target", "rental_revenue"))

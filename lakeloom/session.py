@@ -34,16 +34,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "lakeloom", *parts, uuid.uuid4().hex])
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC.
-
-    Inputs are zone-less timestamps. A few Spark functions (``date_trunc``,
-    ``try_to_timestamp``) pass through the zoned type. In UTC that round trip is exact,
-    with no daylight-saving gaps.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 _SHIPPED: set[str] = set()
 
 
