@@ -80,7 +80,11 @@ def read_jdbc(
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
-    """CSV with a header row and a declared schema; a byte-order mark before the header is dropped."""
+    """CSV with a header row and a declared schema; a byte-order mark before the header is dropped.
+
+    With ``multiLine`` (the default, so quoted line breaks stay inside their value) a file is
+    read by one task; pass ``multiLine="false"`` for line-oriented exports to split large files.
+    """
     opts = {**CSV_OPTIONS, **options}
     return spark.read.schema(schema).options(**opts).csv(path if isinstance(path, str) else list(path))
 
