@@ -7,12 +7,15 @@ from tests.compare import data_dir
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
+# Jobs that only read: every run_* of the plan modules except those that write outputs.
+WRITERS = {
+    "run_reviews_clean", "run_reviews_reload_collection", "run_reviews_load_and_report", "run_rides_route_counts",
+    "run_rides_raw_records", "run_rides_daily_metrics", "run_rides_monthly_metrics", "run_rides_batch_load",
+    "run_rides_export_tables",
+}
 JOBS = [
-    rentals.run_top_category_by_city_hours, rentals.run_top_actors_by_rentals, rentals.run_category_revenue_ranking,
-    rentals.run_top_films_per_category, rentals.run_actor_category_leaders, rentals.run_films_not_in_inventory,
-    reviews.run_reviews_top_words, reviews.run_reviews_dedup, reviews.run_reviews_reply_latency,
-    rides.run_rides_station_month_rank, rides.run_rides_station_directory, rides.run_station_daily_balance,
-    rides.run_rides_top_routes_per_month,
+    getattr(mod, name) for mod in (rentals, reviews, rides)
+    for name in sorted(dir(mod)) if name.startswith("run_") and name not in WRITERS
 ]
 
 
@@ -22,6 +25,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_or_cartesian_nodes(spark, job):
+    assert len(JOBS) >= 40
     text = plan(job(spark, data_dir("sf0.01")))
     for node in BANNED:
         assert node not in text, node
