@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
-def _count(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
 
 
@@ -46,31 +46,34 @@ def snapshot_tables(
     dest_root: str,
     tables: Mapping[str, tuple[T.StructType, str]] = schemas.RENTAL_TABLES,
     namespace: str | None = None,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     large_tables: tuple[str, ...] = ("rental", "payment"),
 ) -> DataFrame:
     """Copy every source table into the lake with its declared schema.
 
-    ``source`` is a JDBC URL (read in parallel ranges of each table's key) or a folder of
-    Parquet tables. Large tables are written range-partitioned on their key, so each file
-    covers one key range and its statistics let later reads skip files by key. Each copy is written to ``dest_root/<table>.parquet``, replacing an
-    earlier copy, so the lake folder can be read like the source. Copies are registered in
-    ``namespace`` when one is given. Returns (table_name,
-    row_count) counted on the written copies.
+    ``source`` is a JDBC URL, read in ``num_partitions`` parallel ranges of each table's
+    key (default: the context's default parallelism), or a folder of Parquet tables.
+    Large tables are written range-partitioned on their key (``num_partitions`` ranges,
+    default ``spark.sql.shuffle.partitions``), so each file covers one key range and its
+    statistics let later reads skip files by key. Each copy is written to
+    ``dest_root/<table>.parquet``, replacing an earlier copy, so the lake folder can be
+    read like the source. Copies are registered in ``namespace`` when one is given.
+    Returns (table_name, row_count) counted on the written copies.
     """
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)} LOCATION '{dest_root}/_namespace'")
     counts = []
     for name, (schema, key) in tables.items():
         path = f"{dest_root}/{name}.parquet"
-        copy = read_source_table(spark, source, name, schema, key=key, num_partitions=num_partitions)
+        ranges = num_partitions or spark.sparkContext.defaultParallelism
+        copy = read_source_table(spark, source, name, schema, key=key, num_partitions=ranges)
         if name in large_tables:
-            copy = copy.repartitionByRange(num_partitions, key)
+            copy = copy.repartitionByRange(num_partitions, key) if num_partitions else copy.repartitionByRange(key)
         copy.write.mode("overwrite").parquet(path)
         if namespace:
             spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
             spark.catalog.createTable(f"{quote(namespace)}.{quote(name)}", path=path, source="parquet", schema=schema)
-        counts.append(_count(spark, spark.read.schema(schema).parquet(path), name.lower()))
+        counts.append(_count(spark.read.schema(schema).parquet(path), name.lower()))
     return _union(counts)
 
 
@@ -87,9 +90,10 @@ def clone_database(
 
     Names compare case-insensitively. The request is refused, with nothing dropped or
     written, when target equals source or when target exists and ``replace`` is false.
-    Replacing drops the target's table entries (the copies are external tables, so no
-    files are deleted) and writes fresh copies under ``location_root``. Returns
-    (table_name, row_count) per table of the target, or no rows when refused.
+    All copies are written under ``location_root`` first; only then are the target's
+    table entries replaced. That swap touches metadata only: the copies are external
+    tables, so no files are deleted. Returns (table_name, row_count) per table of the
+    target, or no rows when refused.
     """
     empty = spark.createDataFrame([], COUNT_SCHEMA)
     names = {d.name.lower(): d.name for d in spark.catalog.listDatabases()}
@@ -104,6 +108,10 @@ def clone_database(
         return empty
     src = names[source.lower()]
     tables = [t.name for t in spark.catalog.listTables(src) if not t.isTemporary]
+    # Copy first: until every copy is written, the target is left as it was.
+    for t in tables:
+        spark.table(f"{quote(src)}.{quote(t)}").write.parquet(f"{location_root}/{t}")
+    # Then swap the catalog entries, which touches metadata only.
     if existing is None:
         spark.sql(f"CREATE DATABASE {quote(target)} LOCATION '{location_root}/_namespace'")
         existing = target
@@ -113,11 +121,10 @@ def clone_database(
                 spark.sql(f"DROP TABLE {quote(existing)}.{quote(t.name)}")
     counts = []
     for t in tables:
-        spark.sql(
-            f"CREATE TABLE {quote(existing)}.{quote(t)} USING parquet LOCATION '{location_root}/{t}' "
-            f"AS SELECT * FROM {quote(src)}.{quote(t)}"
-        )
-        counts.append(_count(spark, spark.table(f"{quote(existing)}.{quote(t)}"), t.lower()))
+        schema = spark.table(f"{quote(src)}.{quote(t)}").schema
+        spark.catalog.createTable(f"{quote(existing)}.{quote(t)}", path=f"{location_root}/{t}", source="parquet",
+                                  schema=schema)
+        counts.append(_count(spark.table(f"{quote(existing)}.{quote(t)}"), t.lower()))
     return _union(counts) if counts else empty
 
 
@@ -306,7 +313,7 @@ def rental_report(spark: SparkSession, snapshot_root: str, out_root: str) -> Dat
     for name, job in RENTAL_REPORT.items():
         path = f"{out_root}/{name}"
         job(spark, snapshot_root).write.mode("overwrite").parquet(path)
-        counts.append(_count(spark, spark.read.parquet(path), name))
+        counts.append(_count(spark.read.parquet(path), name))
     return _union(counts)
 
 
