@@ -192,9 +192,14 @@ SELECT month, 'return' AS role, return_name AS station, count(*) AS count FROM (
 
 # --- keyed ride records -------------------------------------------------------------------
 
+# decimal(38,18) holds 20 integer digits. Doubles near 1e20 lie thousands apart, so a
+# double fits exactly when its absolute value is below 1e20.
+DECIMAL18_LIMIT = 1e20
+
+
 def _fits(c: str):
     raw = F.col(c)
-    return raw.isNull() | F.isnan(raw) | to_decimal18(raw).isNotNull()
+    return raw.isNull() | F.isnan(raw) | (F.abs(raw) < F.lit(DECIMAL18_LIMIT))
 
 
 def ride_records(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
