@@ -230,7 +230,7 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
 
 
 def load_raw_records(spark: SparkSession, records: DataFrame, current_path: str | None, out_path: str,
-                     batch_size: int = 1000) -> DataFrame:
+                     batch_size: int = 10000) -> DataFrame:
     """Upsert ride records into the keyed raw table at ``current_path`` (None: empty) and send
     the result in batches per partition through a Parquet batch writer to ``out_path``.
     Returns the writer's report: rows written and skipped per partition."""

@@ -137,24 +137,27 @@ def write_batches(
 
 
 class ParquetFolderWriter:
-    """A batch writer that stores each batch as one Parquet file in a shared folder.
+    """A batch writer that streams a partition's batches into one Parquet file of a shared
+    folder, one row group per batch.
 
-    Files are named by partition and batch number. A retried task rewrites the same names,
-    so lost executors leave no duplicates behind.
+    The file is named by partition id, so a retried task rewrites the same name and a lost
+    executor leaves no duplicates behind.
     """
 
     def __init__(self, folder: str, partition: int):
         self.fs, self.root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
         self.fs.create_dir(self.root, recursive=True)
-        self.partition, self.n = partition, 0
+        self.path = f"{self.root}/part-{partition:05d}.parquet"
+        self.writer: pq.ParquetWriter | None = None
 
     def write(self, batch: pa.RecordBatch) -> None:
-        path = f"{self.root}/part-{self.partition:05d}-{self.n:06d}.parquet"
-        pq.write_table(pa.Table.from_batches([batch]), path, filesystem=self.fs)
-        self.n += 1
+        if self.writer is None:
+            self.writer = pq.ParquetWriter(self.path, batch.schema, filesystem=self.fs)
+        self.writer.write_batch(batch)
 
     def close(self) -> None:
-        pass
+        if self.writer is not None:
+            self.writer.close()
 
 
 def export(df: DataFrame, path: str, fmt: str = "csv") -> None:
