@@ -350,11 +350,8 @@ def batch_load(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     write_route_files(counts, f"{out_root}/processed")
     publish_route_counts(counts, f"{out_root}/route_counts")
 
-    records, rejected = ride_records(rides)
-    rejected.write.mode("overwrite").parquet(f"{out_root}/rejected")
-    load_raw_records(spark, records, None, f"{out_root}/raw")
-    upsert_keyed(spark, None, daily_metrics(rides), "ride_date", schemas.DAILY_RIDES, f"{out_root}/daily")
-    upsert_keyed(spark, None, monthly_metrics(rides), "month", schemas.MONTHLY_RIDES, f"{out_root}/monthly")
+    ride_records(rides)[1].write.mode("overwrite").parquet(f"{out_root}/rejected")
+    load_keyed_tables(spark, rides, out_root)
 
     out = None
     for name in ["by_month", "quarantine", "route_counts", "raw", "rejected", "daily", "monthly"]:
@@ -381,9 +378,17 @@ def export_tables(spark: SparkSession, tables: dict[str, tuple[str, object]], ou
     return out
 
 
+def load_keyed_tables(spark: SparkSession, rides_df: DataFrame, out_root: str) -> None:
+    """Load the raw, daily and monthly keyed tables under ``out_root`` from parsed rides."""
+    records, _ = ride_records(rides_df)
+    load_raw_records(spark, records, None, f"{out_root}/raw")
+    upsert_keyed(spark, None, daily_metrics(rides_df), "ride_date", schemas.DAILY_RIDES, f"{out_root}/daily")
+    upsert_keyed(spark, None, monthly_metrics(rides_df), "month", schemas.MONTHLY_RIDES, f"{out_root}/monthly")
+
+
 def run_rides_export_tables(spark: SparkSession, root: str) -> DataFrame:
-    loaded = fresh_path(spark, "rides", "batch")
-    batch_load(spark, _raw(spark, root), loaded).collect()
+    loaded = fresh_path(spark, "rides", "keyed")
+    load_keyed_tables(spark, _rides(spark, root), loaded)
     return export_tables(spark, {
         "raw": (f"{loaded}/raw", schemas.RIDE_RECORD),
         "daily": (f"{loaded}/daily", schemas.DAILY_RIDES),
@@ -708,3 +713,22 @@ FROM ({_RIDES_SQL}) r
 WHERE departure_id IS NOT NULL AND return_id IS NOT NULL AND departure_id <> return_id
 GROUP BY 1, 2, 3
 """
+
+
+RIDES_EXPORT_TABLES_SQL = f"""
+SELECT 'raw' AS table_name, count(*) AS row_count FROM ({RIDES_RAW_RECORDS_SQL}) r
+UNION ALL SELECT 'daily', count(*) FROM ({RIDES_DAILY_METRICS_SQL}) d
+UNION ALL SELECT 'monthly', count(*) FROM ({RIDES_MONTHLY_METRICS_SQL}) m
+"""
+RIDES_BATCH_LOAD_SQL = f"""
+SELECT 'by_month' AS "table", count(*) AS rows FROM ({_RIDES_SQL}) a
+UNION ALL SELECT 'quarantine', count(*) FROM ({RIDES_QUARANTINE_SQL}) q
+UNION ALL SELECT 'route_counts', count(*) FROM ({RIDES_ROUTE_COUNTS_SQL}) c
+UNION ALL SELECT 'raw', count(*) FROM ({RIDES_RAW_RECORDS_SQL}) r
+UNION ALL SELECT 'rejected', count(*) FROM ({_RIDES_SQL}) x
+    WHERE abs(distance_m) >= 1e20 OR abs(duration_sec) >= 1e20 OR abs(avg_speed_kmh) >= 1e20
+       OR abs(departure_latitude) >= 1e20 OR abs(departure_longitude) >= 1e20 OR abs(return_latitude) >= 1e20
+       OR abs(return_longitude) >= 1e20 OR abs(air_temperature_c) >= 1e20
+UNION ALL SELECT 'daily', count(*) FROM ({RIDES_DAILY_METRICS_SQL}) d
+UNION ALL SELECT 'monthly', count(*) FROM ({RIDES_MONTHLY_METRICS_SQL}) m
+"""
