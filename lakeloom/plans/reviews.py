@@ -335,3 +335,12 @@ def run_reviews_load_and_report(spark: SparkSession, root: str) -> DataFrame:
     snapshot = fresh_path(spark, "reviews", "snapshot")
     write_snapshot(clean_reviews(_reviews(spark, root)), snapshot)
     return load_and_report(spark, snapshot, fresh_path(spark, "reviews", "served"), fresh_path(spark, "reviews", "reports"))
+
+
+REVIEWS_LOAD_AND_REPORT_SQL = f"""
+SELECT 'top_comments' AS report, count(*) AS rows FROM ({REVIEWS_TOP_COMMENTS_SQL}) t
+UNION ALL
+SELECT 'short_comments', least(20, count(*)) FROM ({_SERVED_SQL}) s WHERE content IS NOT NULL AND length(content) < 5
+UNION ALL
+SELECT 'daily_rating', count(*) FROM ({REVIEWS_DAILY_RATING_SQL}) d
+"""

@@ -326,3 +326,16 @@ def run_rental_report_all(spark: SparkSession, root: str) -> DataFrame:
 RENTAL_TABLES_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in schemas.RENTAL_TABLES)
 CLONE_DATABASE_SQL = RENTAL_TABLES_SNAPSHOT_SQL
+
+
+STAGED_TRANSFORM_LOAD_SQL = """
+SELECT r.rental_id, r.customer_id, r.inventory_id, r.rental_date, r.return_date,
+       coalesce(p.payments, 0) AS payments, p.amount
+FROM rental r LEFT JOIN (
+  SELECT rental_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(15,2)) AS amount
+  FROM payment WHERE rental_id IS NOT NULL GROUP BY rental_id
+) p ON p.rental_id = r.rental_id
+"""
+RENTAL_REPORT_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({getattr(rentals, name.upper() + '_SQL')}) q"
+    for name in RENTAL_REPORT)
