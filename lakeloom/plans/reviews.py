@@ -344,3 +344,19 @@ SELECT 'short_comments', least(20, count(*)) FROM ({_SERVED_SQL}) s WHERE conten
 UNION ALL
 SELECT 'daily_rating', count(*) FROM ({REVIEWS_DAILY_RATING_SQL}) d
 """
+
+
+# Ties on the highest count resolve to the greatest whole row, as ``latest_per_key`` does.
+REVIEWS_DEDUP_SQL = """
+SELECT review_id, user_name, user_image, content, score, thumbs_up_count, review_created_version, "at",
+       reply_content, replied_at, app_version
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY thumbs_up_count DESC NULLS LAST, user_name DESC NULLS LAST, user_image DESC NULLS LAST,
+             content DESC NULLS LAST, score DESC NULLS LAST, review_created_version DESC NULLS LAST,
+             "at" DESC NULLS LAST, reply_content DESC NULLS LAST, replied_at DESC NULLS LAST,
+             app_version DESC NULLS LAST) AS rn
+  FROM app_reviews
+) t WHERE rn = 1
+"""

@@ -252,11 +252,14 @@ def _dec_sql(c: str) -> str:
 
 
 _MEASURE_SQL = ", ".join(f"{_dec_sql(m)} AS {m}" for m in MEASURES)
+# Remaining ties resolve to the greatest whole record, as ``latest_per_key`` does.
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "departure", '"return"', "departure_id", "departure_name", "return_id", "return_name", *MEASURES, "month"])
 RIDES_RAW_RECORDS_SQL = f"""
 SELECT ride_id, departure, "return", departure_id, departure_name, return_id, return_name,
        {", ".join(MEASURES)}, month FROM (
   SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY source_file DESC, dur DESC NULLS LAST,
-                                dist DESC NULLS LAST) AS rn
+                                dist DESC NULLS LAST, {_TIE_BREAK}) AS rn
   FROM (SELECT concat_ws('_', CAST({_dec_sql('avg_speed_kmh')} AS VARCHAR), coalesce(return_id, ''),
                          strftime(departure, '%Y-%m-%d %H:%M:%S')) AS ride_id,
                departure, "return", departure_id, departure_name, return_id, return_name, {_MEASURE_SQL},

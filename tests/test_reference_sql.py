@@ -11,15 +11,11 @@ CASES = [
     for name in dir(mod)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, "run_" + name[:-4].lower())
 ]
-# With ties on every ordering column, which copy of a ride record is kept is open.
-OPEN_TIES = {("odd", "RIDES_RAW_RECORDS_SQL")}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, scale, mod, name):
-    if (scale, name) in OPEN_TIES:
-        pytest.skip("ties left open")
     root = data_dir(scale)
     df = getattr(mod, "run_" + name[:-4].lower())(spark, root)
     assert_same(df, getattr(mod, name), root)
