@@ -86,3 +86,10 @@ def test_exact_median_matches_sorting(spark):
 
     want = {g: med([v for k, v in rows if k == g and v is not None]) for g in "abdh"}
     assert got == want
+
+
+def test_null_tokens_only_in_named_columns(spark):
+    from lakeloom.operators import null_tokens
+    df = spark.createDataFrame([("NA", "NA"), ("null", "x"), ("ok", None)], "a string, b string")
+    got = [tuple(r) for r in null_tokens(df, ["a"], ["NA", "null"]).collect()]
+    assert got == [(None, "NA"), (None, "x"), ("ok", None)]

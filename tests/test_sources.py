@@ -4,7 +4,7 @@ import codecs
 import json
 import os
 
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from lakeloom import schemas
 from lakeloom.plans import warehouse
@@ -136,3 +136,18 @@ def test_csv_keeps_empty_and_null_apart(spark, scratch):
     from lakeloom.sources import read_csv
     back = [r.s for r in read_csv(spark, f"{scratch}/c", df.schema).collect()]
     assert sorted(back, key=str) == sorted(["", None, "a,\"b\"\nc"], key=str)
+
+
+def test_csv_folder_reads_every_csv_with_its_origin(spark, scratch):
+    from lakeloom.sources import read_csv_folder
+    folder = f"{scratch}/months"
+    os.makedirs(folder)
+    for month, n in (("2021-04", 2), ("2021-05", 3)):
+        with open(f"{folder}/{month}_date.csv", "w") as f:
+            f.write("v\n" + "".join(f"{i}\n" for i in range(n)))
+    with open(f"{folder}/notes.txt", "w") as f:
+        f.write("v\n99\n")
+    df = read_csv_folder(spark, folder, T.StructType([T.StructField("v", T.IntegerType())]))
+    got = sorted((r.file_name, r.v) for r in df.collect())
+    assert got == [("2021-04_date.csv", 0), ("2021-04_date.csv", 1), ("2021-05_date.csv", 0), ("2021-05_date.csv", 1),
+                   ("2021-05_date.csv", 2)]
