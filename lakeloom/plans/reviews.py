@@ -7,7 +7,7 @@ are grouped counts and means over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakeloom import schemas
 from lakeloom.functions import clean_text, day_key, day_start, fixed2, hours_between, month_key, parse_review_time, row_document
@@ -360,3 +360,48 @@ FROM (
   FROM app_reviews
 ) t WHERE rn = 1
 """
+
+
+# --- reviews_version_regressions ---------------------------------------------------------
+
+VERSION_PATTERN = r"^[0-9]+(\.[0-9]+)*$"
+
+
+def version_regressions(reviews_df: DataFrame) -> DataFrame:
+    """Per app version ('27.3.2' style, compared part by part as numbers): reviews, mean
+    score, the previous version's mean and the change. ``regression`` is true when the mean
+    fell. The window runs over one row per version, a small table, not over reviews."""
+    per_version = (
+        reviews_df.filter(F.col("app_version").rlike(VERSION_PATTERN))
+        .groupBy("app_version")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("score").alias("avg_score"))
+        .withColumn("_key", F.transform(F.split("app_version", r"\."), lambda p: p.cast("bigint")))
+    )
+    ordered = Window.orderBy("_key", "app_version")
+    return (
+        per_version.select(
+            "app_version", "reviews", "avg_score",
+            F.lag("app_version").over(ordered).alias("previous_version"),
+            F.lag("avg_score").over(ordered).alias("previous_avg_score"),
+        )
+        .withColumn("score_change", F.col("avg_score") - F.col("previous_avg_score"))
+        .withColumn("regression", F.col("score_change") < 0)
+    )
+
+
+def run_reviews_version_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return version_regressions(_reviews(spark, root))
+
+
+REVIEWS_VERSION_REGRESSIONS_SQL = """
+SELECT app_version, reviews, avg_score,
+       lag(app_version) OVER w AS previous_version, lag(avg_score) OVER w AS previous_avg_score,
+       avg_score - lag(avg_score) OVER w AS score_change, avg_score - lag(avg_score) OVER w < 0 AS regression
+FROM (
+  SELECT app_version, count(*) AS reviews, avg(score) AS avg_score,
+         list_transform(string_split(app_version, '.'), lambda x: CAST(x AS BIGINT)) AS k
+  FROM app_reviews WHERE regexp_matches(app_version, '^[0-9]+(\\.[0-9]+)*$')
+  GROUP BY app_version
+) v
+WINDOW w AS (ORDER BY k, app_version)
+"""
