@@ -93,3 +93,37 @@ def test_null_tokens_only_in_named_columns(spark):
     df = spark.createDataFrame([("NA", "NA"), ("null", "x"), ("ok", None)], "a string, b string")
     got = [tuple(r) for r in null_tokens(df, ["a"], ["NA", "null"]).collect()]
     assert got == [(None, "NA"), (None, "x"), ("ok", None)]
+
+
+def _brute_rank(rows, k=None):
+    """(group, value) -> rank as 1 + rows of the group with a larger value; nulls last."""
+    out = []
+    for g, v in rows:
+        same = [x for h, x in rows if h == g]
+        if v is None:
+            r = 1 + sum(x is not None for x in same)
+        else:
+            r = 1 + sum(x is not None and x > v for x in same)
+        if k is None or r <= k:
+            out.append((g, v, r))
+    return sorted(out, key=str)
+
+
+def test_global_top_k_matches_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [("all", rnd.randint(0, 400)) for _ in range(2000)] + [("all", 400)] * 3 + [("all", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    for k in (1, 3, 10):
+        got = sorted(((r.g, r.v, r.r) for r in rank_within(df, [], "v", "r", max_rank=k).collect()), key=str)
+        assert got == _brute_rank(rows, k)
+
+
+def test_group_rank_with_a_hot_group(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [("hot", rnd.randint(0, 50)) for _ in range(3000)]
+    rows += [(f"g{i % 40}", rnd.randint(0, 20)) for i in range(6000)] + [("g1", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = sorted(((r.g, r.v, r.r) for r in rank_within(df, ["g"], "v", "r").collect()), key=str)
+    assert got == _brute_rank(rows)
