@@ -9,4 +9,6 @@ Subpackages:
 * ``streaming``  Structured Streaming versions of the file-arrival jobs
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
