@@ -53,3 +53,19 @@ def test_staged_load_leaves_target_on_failure(spark, scratch):
     except RuntimeError:
         pass
     assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_snapshot_rerun_replaces_copies(spark, scratch):
+    from tests.compare import data_dir
+    root = data_dir("sf0.01")
+    first = sorted(tuple(r) for r in warehouse.snapshot_tables(spark, root, f"{scratch}/lake").collect())
+    again = sorted(tuple(r) for r in warehouse.snapshot_tables(spark, root, f"{scratch}/lake").collect())
+    source = sorted((t, spark.read.parquet(f"{root}/{t}.parquet").count()) for t in warehouse.schemas.RENTAL_TABLES)
+    assert first == again == source
+    copy = spark.read.parquet(f"{scratch}/lake/rental.parquet")
+    assert copy.exceptAll(spark.read.parquet(f"{root}/rental.parquet")).count() == 0
+    # Large tables are range-partitioned: each file holds one contiguous key range.
+    from pyspark.sql import functions as F
+    ranges = sorted((r.lo, r.hi) for r in copy.groupBy(F.input_file_name()).agg(
+        F.min("rental_id").alias("lo"), F.max("rental_id").alias("hi")).collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
