@@ -43,29 +43,31 @@ def rollup_stream(
     """Land every arriving batch under (month, batch_id), replacing on replay; then recompute
     the days (or months) the batch touched from all rows landed so far, and upsert them.
 
-    The recompute joins the landed rows with the touched months on the partition column,
-    so dynamic partition pruning reads only those months' folders. The file source takes
+    The batch's months (a short list) are read back by path, so the recompute reads and lists
+    only those months' folders, however long the stream has run. The file source takes
     each file name once, so new or corrected data must arrive under a new file name.
     """
     landed_path, table = f"{work}/landed", f"{work}/{level}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = rides.split_by_month(batch)
-        (parsed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "batch_id").parquet(landed_path))
-        landed = spark.read.schema(LANDED).parquet(landed_path)
-        touched = landed.filter(F.col("batch_id") == batch_id)
-        if level == "day":
-            days = touched.select(day_key("departure").alias("ride_date"), "month").distinct()
-            rows = landed.join(days.select("month").distinct(), "month", "left_semi").withColumn(
-                "ride_date", day_key("departure")).join(days.select("ride_date"), "ride_date", "left_semi")
-            changes = rides.daily_metrics(rows.drop("ride_date", "batch_id"))
-        else:
-            months = touched.select("month").distinct()
-            rows = landed.join(months, "month", "left_semi")
-            changes = rides.monthly_metrics(rows.drop("batch_id"))
-        write_changes(rides.as_keyed(changes), batch_id, table)
+        parsed = rides.split_by_month(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch_id").parquet(landed_path))
+            months = [r.month for r in parsed.select("month").distinct().collect()]
+            if not months:
+                return
+            landed = spark.read.schema(LANDED).option("basePath", landed_path).parquet(
+                *[f"{landed_path}/month={m}" for m in months])
+            if level == "day":
+                days = parsed.select(day_key("departure").alias("ride_date")).distinct()
+                rows = landed.withColumn("ride_date", day_key("departure")).join(days, "ride_date", "left_semi")
+                changes = rides.daily_metrics(rows.drop("ride_date", "batch_id"))
+            else:
+                changes = rides.monthly_metrics(landed.drop("batch_id"))
+            write_changes(rides.as_keyed(changes), batch_id, table)
+        finally:
+            parsed.unpersist()
 
     _run(ride_stream(spark, landing, max_files).writeStream.foreachBatch(handle), checkpoint)
 
