@@ -17,14 +17,13 @@ import base64
 import hashlib
 import heapq
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.llm.storage import pieces, utf8
@@ -234,17 +233,14 @@ def _broadcast(df: DataFrame, ranks: dict[bytes, int]):
     return df.sparkSession.sparkContext.broadcast((name, ranks))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
-           places: str = "token_places") -> DataFrame:
-    """``docs`` with two more columns (replaced if present): the token ids of the whole text,
-    and the byte position of each token in it. Null and empty texts give empty lists."""
-    vocabulary, kept = _broadcast(docs, ranks), docs.drop(ids, places)
-    column = kept.columns.index(text)
+Batches = Iterator[pa.RecordBatch]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _encoder(vocabulary, text: str, ids: str, places: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         coder = _coder(vocabulary)
         for batch in batches:
-            data, offsets = utf8(batch.column(column))
+            data, offsets = utf8(batch.column(batch.schema.names.index(text)))
             for a, b in pieces(offsets):
                 found, bounds = coder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 lengths = coder.lengths[found]
@@ -254,27 +250,59 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(a, b - a).columns, pa.ListArray.from_arrays(bounds, pa.array(found)),
                      pa.ListArray.from_arrays(bounds, pa.array(at.astype(np.int32)))], [*batch.schema.names, ids, places])
-
-    more = [T.StructField(c, T.ArrayType(T.IntegerType())) for c in (ids, places)]
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *more]))
+    return run
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", places: str = "token_places",
-           output: str = "decoded") -> DataFrame:
-    """``encoded`` with the bytes that its ids stand for (binary; null ids give no bytes)."""
-    vocabulary, kept = _broadcast(encoded, ranks), encoded.drop(output)
-    columns = kept.columns.index(ids), kept.columns.index(places)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(vocabulary, ids: str, places: str, output: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         coder = _coder(vocabulary)
         for batch in batches:
             texts = []
-            for found, at in zip(*(batch.column(c) for c in columns)):
+            for found, at in zip(*(batch.column(batch.schema.names.index(c)) for c in (ids, places))):
                 if not found.is_valid or not len(found):
                     texts.append(b"")
                     continue
                 found, at = found.values.to_numpy(), at.values.to_numpy().astype(np.int64)
                 texts.append(coder.decode(found, at, int(at[-1] + coder.lengths[found[-1]])).tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, output])
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
+           places: str = "token_places") -> DataFrame:
+    """``docs`` with two more columns (replaced if present): the token ids of the whole text,
+    and the byte position of each token in it. Null and empty texts give empty lists."""
+    kept = docs.drop(ids, places)
+    more = [T.StructField(c, T.ArrayType(T.IntegerType())) for c in (ids, places)]
+    return kept.mapInArrow(_encoder(_broadcast(docs, ranks), text, ids, places), T.StructType([*kept.schema.fields, *more]))
+
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(output, T.BinaryType())]))
+def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", places: str = "token_places",
+           output: str = "decoded") -> DataFrame:
+    """``encoded`` with the bytes that its ids stand for (binary; null ids give no bytes)."""
+    kept = encoded.drop(output)
+    return kept.mapInArrow(_decoder(_broadcast(encoded, ranks), ids, places, output),
+                           T.StructType([*kept.schema.fields, T.StructField(output, T.BinaryType())]))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_tokens, ids_sha256, decoded_sha256): a checksum of both directions per document.
+
+    Texts are encoded and decoded in the same pass, so neither ids nor decoded texts leave the
+    worker. The digests are those of the comma-separated ids and of the decoded bytes.
+    """
+    vocabulary = _broadcast(docs, ranks)
+    encoder, decoder = _encoder(vocabulary, text, "ids", "places"), _decoder(vocabulary, "ids", "places", "decoded")
+
+    def run(batches: Batches) -> Batches:
+        names = [str(i).encode() for i in range(len(_coder(vocabulary).lengths))]
+        for batch in decoder(encoder(batches)):
+            lists = [x.values.to_numpy().tolist() for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(map(len, lists), pa.int64()),
+                pa.array(hashlib.sha256(b",".join([names[i] for i in x])).hexdigest() for x in lists),
+                pa.array(hashlib.sha256(x.as_py()).hexdigest() for x in batch.column(4))], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kept = docs.select(key, text)
+    strings = [T.StructField(c, T.StringType()) for c in ("ids_sha256", "decoded_sha256")]
+    return kept.mapInArrow(run, T.StructType([kept.schema.fields[0], T.StructField("n_tokens", T.LongType()), *strings]))

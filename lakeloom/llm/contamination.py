@@ -96,8 +96,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
     hits = hits.select("_text", F.struct(start.alias("start"), (start + F.col("size")).alias("stop")).alias("span"), "items")
     found = hits.groupBy("_text").agg(F.array_sort(F.collect_set("span")).alias("spans"), F.collect_set("items").alias("items"))
     found = found.select("_text", _union(F.col("spans")).alias("hit_spans"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("item_ids"))
-    return docs.withColumn("_text", digest).join(found, "_text", "left").withColumns({
-        "n_words": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint"),
+    # Words are counted before the join, so a caller that drops the text moves none of it.
+    counted = docs.withColumns({"_text": digest, "n_words": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint")})
+    return counted.join(found, "_text", "left").withColumns({
         "hit_spans": F.coalesce("hit_spans", F.array().cast(_SPANS)),
         "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
     }).select(*docs.columns, *ADDED)

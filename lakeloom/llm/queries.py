@@ -88,9 +88,4 @@ def run_personal_data_surrogates(spark: SparkSession, root: str, key: str = SURR
 
 def run_byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number and digest of its token ids, and digest of the bytes decoded from them."""
-    ranks = vocabulary(tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.decode(encoded, ranks)
-    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip(read_table(spark, root, "documents"), vocabulary(tokenizer_dir))

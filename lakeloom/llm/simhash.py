@@ -74,10 +74,15 @@ def segment_counts(marks: np.ndarray) -> np.ndarray:
     return bits.reshape(len(marks), BITS // SEGMENT, SEGMENT).sum(axis=2, dtype=np.int8)
 
 
+def bit_distance(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """Differing bits; unsigned, since numpy counts the bits of a negative number's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _close(one: int, counts: np.ndarray, marks: np.ndarray, embedded: np.ndarray, distance: int) -> np.ndarray:
     """Which of ``marks`` are within ``distance`` bits: the Manhattan bound, then the bits."""
     near = np.abs(embedded - counts).sum(axis=1) <= distance
-    near[near] = np.bitwise_count(marks[near] ^ one) <= distance
+    near[near] = bit_distance(marks[near], one) <= distance
     return near
 
 
@@ -132,7 +137,7 @@ def fingerprint_links(marks: DataFrame, distance: int = 4) -> DataFrame:
             pairs = offsets[:-1][sizes == 2]
             a, b = values[pairs], values[pairs + 1]
             near = np.abs(segment_counts(a) - segment_counts(b)).sum(axis=1) <= distance
-            near &= np.bitwise_count(a ^ b) <= distance
+            near &= bit_distance(a, b) <= distance
             for k in np.flatnonzero(sizes > 2):
                 found += cell_links(values[offsets[k]:offsets[k + 1]], distance)
             more = np.array(found, np.int64).reshape(-1, 2)
