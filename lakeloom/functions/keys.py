@@ -25,14 +25,24 @@ def zero_if_missing(c: str | Column) -> Column:
     return F.coalesce(to_decimal18(c), F.lit(0).cast(DECIMAL18))
 
 
+def decimal_text(c: str | Column) -> Column:
+    """A decimal(38,18) in plain notation with all its decimals.
+
+    A cast to string writes small values as 0E-18 when ANSI mode is off, but never one from 1 up.
+    """
+    col = _col(c)
+    below_one = F.concat(F.when(col < 0, "-").otherwise(""), F.lit("0"), F.substring((F.abs(col).try_cast("decimal(19,18)") + 1).cast("string"), 2, 19))
+    return F.when(F.abs(col) >= 1, col.cast("string")).otherwise(below_one)
+
+
 def ride_key(speed: str | Column, return_id: str | Column, departure: str | Column) -> Column:
     """Composite ride key: speed as plain 18-decimal text, return station id ('' if null) and
     departure as 'yyyy-MM-dd HH:mm:ss', joined by '_'."""
     return F.concat_ws(
         "_",
-        zero_if_missing(speed).cast("string"),
+        decimal_text(zero_if_missing(speed)),
         F.coalesce(_col(return_id), F.lit("")),
-        F.date_format(_col(departure), "yyyy-MM-dd HH:mm:ss"),
+        F.substring(_col(departure).cast("timestamp_ntz").cast("string"), 1, 19),
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, functions as F
 # seconds (03/04/2022 is 3 April). The shape is checked with a pattern, day-first text is
 # reordered into ISO, and the ISO text is cast to timestamp_ntz. That cast rejects
 # impossible dates and times (2022-02-30, 25:61) and never involves a time zone.
-REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
+REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?\z"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -41,7 +41,7 @@ def parse_ride_time(c: str | Column) -> Column:
 
 def month_key(ts: str | Column) -> Column:
     """Calendar month as 'yyyy-MM' text, never a timestamp."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 7)
 
 
 def day_key(ts: str | Column) -> Column:
@@ -54,13 +54,19 @@ def day_start(ts: str | Column) -> Column:
     return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """end - start in microseconds, on the clock of the values: no session zone is involved."""
+    span = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    return (span.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """(end - start) in hours as a fraction."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(_MICROS_PER_HOUR))
+    return micros_between(start, end) / F.lit(float(_MICROS_PER_HOUR))
 
 
 def whole_hours(start: str | Column, end: str | Column) -> Column:
     """floor((end - start) / 1 hour) as bigint; negative spans floor downward (-0.5 h is -1)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    micros = micros_between(start, end)
     # Exact integer floor division: (a - pmod(a, b)) / b.
     return ((micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR))) / F.lit(_MICROS_PER_HOUR)).cast("bigint")

@@ -364,25 +364,28 @@ FROM (
 
 # --- reviews_version_regressions ---------------------------------------------------------
 
-VERSION_PATTERN = r"^[0-9]+(\.[0-9]+)*$"
+VERSION_PATTERN = r"^[0-9]+(\.[0-9]+)*\z"
 
 
 def version_regressions(reviews_df: DataFrame) -> DataFrame:
     """Per app version ('27.3.2' style, compared part by part as numbers): reviews, mean
     score, the previous version's mean and the change. ``regression`` is true when the mean
-    fell. The window runs over one row per version, a small table, not over reviews."""
+    fell. Reviews without a version, and versions that are not dotted numbers ('5.0-beta'),
+    come last and have no previous version. The window runs over one row per version, a small
+    table, not over reviews."""
     per_version = (
-        reviews_df.filter(F.col("app_version").rlike(VERSION_PATTERN))
-        .groupBy("app_version")
+        reviews_df.groupBy("app_version")
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("score").alias("avg_score"))
-        .withColumn("_key", F.transform(F.split("app_version", r"\."), lambda p: p.cast("bigint")))
+        .withColumn("_key", F.when(F.col("app_version").rlike(VERSION_PATTERN),
+                                    F.transform(F.split("app_version", r"\."), lambda p: p.try_cast("decimal(38,0)"))))
     )
-    ordered = Window.orderBy("_key", "app_version")
+    ordered = Window.orderBy(F.col("_key").asc_nulls_last(), F.col("app_version").asc_nulls_last())
+    previous = lambda c: F.when(F.col("_key").isNotNull(), F.lag(c).over(ordered))
     return (
         per_version.select(
             "app_version", "reviews", "avg_score",
-            F.lag("app_version").over(ordered).alias("previous_version"),
-            F.lag("avg_score").over(ordered).alias("previous_avg_score"),
+            previous("app_version").alias("previous_version"),
+            previous("avg_score").alias("previous_avg_score"),
         )
         .withColumn("score_change", F.col("avg_score") - F.col("previous_avg_score"))
         .withColumn("regression", F.col("score_change") < 0)
@@ -395,13 +398,13 @@ def run_reviews_version_regressions(spark: SparkSession, root: str) -> DataFrame
 
 REVIEWS_VERSION_REGRESSIONS_SQL = """
 SELECT app_version, reviews, avg_score,
-       lag(app_version) OVER w AS previous_version, lag(avg_score) OVER w AS previous_avg_score,
-       avg_score - lag(avg_score) OVER w AS score_change, avg_score - lag(avg_score) OVER w < 0 AS regression
-FROM (
+       before AS previous_version, before_score AS previous_avg_score,
+       avg_score - before_score AS score_change, avg_score - before_score < 0 AS regression
+FROM (SELECT *, CASE WHEN k IS NOT NULL THEN lag(app_version) OVER w END AS before,
+             CASE WHEN k IS NOT NULL THEN lag(avg_score) OVER w END AS before_score FROM (
   SELECT app_version, count(*) AS reviews, avg(score) AS avg_score,
-         list_transform(string_split(app_version, '.'), lambda x: CAST(x AS BIGINT)) AS k
-  FROM app_reviews WHERE regexp_matches(app_version, '^[0-9]+(\\.[0-9]+)*$')
-  GROUP BY app_version
-) v
-WINDOW w AS (ORDER BY k, app_version)
+         CASE WHEN regexp_matches(app_version, '^[0-9]+(\\.[0-9]+)*$')
+              THEN list_transform(string_split(app_version, '.'), lambda x: CAST(x AS BIGINT)) END AS k
+  FROM app_reviews GROUP BY app_version
+) v WINDOW w AS (ORDER BY k NULLS LAST, app_version NULLS LAST)) t
 """

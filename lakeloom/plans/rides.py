@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakeloom import schemas
 from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, path_month, ride_key, to_decimal18, zero_if_missing
 from lakeloom.operators import latest_per_key, mean_of, rank_within, share, split_valid, upsert
-from lakeloom.sources import ParquetFolderWriter, export, publish_partitions, read_export, write_batches, write_sorted_partitions
+from lakeloom.sources import export, publish_partitions, read_export, write_sorted_partitions
 from lakeloom.sources.readers import load_table, read_ride_export
 from lakeloom.session import fresh_path
 
@@ -229,22 +229,20 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def load_raw_records(spark: SparkSession, records: DataFrame, current_path: str | None, out_path: str,
-                     batch_size: int = 10000) -> DataFrame:
-    """Upsert ride records into the keyed raw table at ``current_path`` (None: empty) and send
-    the result in batches per partition through a Parquet batch writer to ``out_path``.
-    Returns the writer's report: rows written and skipped per partition."""
+def load_raw_records(spark: SparkSession, records: DataFrame, current_path: str | None, out_path: str) -> DataFrame:
+    """Upsert ride records into the keyed raw table at ``current_path`` (None: empty) and write
+    the result to ``out_path``, another folder, whose earlier content it replaces. Rows that
+    cannot be stored were set apart by ``ride_records``. Returns the table read back."""
     current = spark.read.schema(schemas.RIDE_RECORD).parquet(current_path) if current_path else empty_like(
         spark, schemas.RIDE_RECORD)
     table = upsert(current, records, ["ride_id"])
-    return write_batches(table, lambda part: ParquetFolderWriter(out_path, part), batch_size)
+    table.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(schemas.RIDE_RECORD).parquet(out_path)
 
 
 def run_rides_raw_records(spark: SparkSession, root: str) -> DataFrame:
     records, _ = ride_records(_rides(spark, root))
-    path = fresh_path(spark, "rides", "raw")
-    load_raw_records(spark, records, None, path)
-    return spark.read.schema(schemas.RIDE_RECORD).parquet(path)
+    return load_raw_records(spark, records, None, fresh_path(spark, "rides", "raw"))
 
 
 def _dec_sql(c: str) -> str:

@@ -12,7 +12,7 @@ from lakeloom import schemas
 from lakeloom.operators import drop_leading
 from lakeloom.plans import rentals
 from lakeloom.sources import (
-    ParquetFolderWriter, export, read_csv, read_export, read_json, read_source_table, write_batches, write_csv, write_jdbc,
+    export, read_csv, read_export, read_json, read_source_table, write_csv, write_jdbc,
 )
 from lakeloom.sources.readers import load_table
 from lakeloom.session import fresh_path
@@ -173,23 +173,19 @@ def backfill_values_sql(runs=BACKFILL_RUNS, first_previous: str = BACKFILL_FIRST
     return "SELECT * FROM VALUES " + ", ".join(rows) + " AS p(run_date, loaded_at, previous_run_date)"
 
 
-MAX_BROADCAST_DAYS = 1_000_000
-
-
 def backfill(payment: DataFrame, params: DataFrame) -> DataFrame:
     """One payment computation per parameter tuple, all runs in one set-based pass.
 
     Each run is expanded to the days it covers, (previous_run_date, run_date]. Payments
     then join that day table on an equality, instead of a range condition tested against
-    every run. The day table is broadcast only when its size, checked first, is bounded.
-    Runs without payments keep a row with 0 payments and a null amount.
+    every run. Runs without payments, and those whose window is empty, keep a row with 0
+    payments and a null amount.
     """
-    days = params.select(
+    days = params.where("previous_run_date < run_date").select(
         "run_date", F.explode(F.sequence(F.date_add("previous_run_date", 1), F.col("run_date"))).alias("day"))
-    small = days.count() <= MAX_BROADCAST_DAYS
     per_run = (
         payment.select(F.to_date("payment_date").alias("day"), "amount")
-        .join(F.broadcast(days) if small else days, "day")
+        .join(days, "day")
         .groupBy("run_date")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
     )
@@ -282,14 +278,14 @@ def load_json_files(
     """Parse JSON files with a declared schema and load them into a relational table.
 
     ``target`` is ``jdbc:<url>#<table>``, loaded in batches of ``batch_size``, or a lake
-    folder filled batch by batch through a Parquet batch writer. Returns the loaded rows.
+    folder, replaced as a whole. Returns the loaded rows.
     """
     rows = read_json(spark, line_paths, schema, array_paths)
     if target.startswith("jdbc:"):
         url, table = target.rsplit("#", 1)
         write_jdbc(rows, url, table, jdbc_properties, batch_size=batch_size, mode="overwrite")
         return spark.read.jdbc(url, table, properties=jdbc_properties or {})
-    write_batches(rows, lambda part: ParquetFolderWriter(target, part), batch_size)
+    rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 

@@ -103,11 +103,12 @@ def read_ride_export(spark: SparkSession, path: str | Sequence[str], null_value:
     The file's header names contain spaces and dots, so the file is read by position with a
     declared schema and the columns come out under their clean names. ``source_file`` is
     the base name of the file each row came from. ``null_value`` is the file's text for a
-    missing value (empty by default).
+    missing value (empty by default). A quoted line break stays inside its value, so one task
+    reads each file; large exports should arrive as many files.
     """
     types = {f.name: f.dataType for f in schemas.BIKE_RIDES.fields}
     file_schema = T.StructType([T.StructField(clean, types[clean], True) for _, clean in schemas.RIDE_EXPORT_HEADER])
-    df = read_csv(spark, path, file_schema, multiLine="false", nullValue=null_value)
+    df = read_csv(spark, path, file_schema, nullValue=null_value)
     return df.withColumn("source_file", F.col("_metadata.file_name")).select(*schemas.BIKE_RIDES.names)
 
 

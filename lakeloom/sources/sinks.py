@@ -1,5 +1,5 @@
-"""Writers. Every writer replaces its target atomically from Spark's point of view; none
-deletes files on its own."""
+"""Writers. Those that replace a target overwrite it in place, so a job that fails half-way
+leaves it incomplete; run it again, or write to a new folder and switch readers to it."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from pyspark.sql import Column, DataFrame, SparkSession, types as T
 
-from lakeloom.session import ship_package
+from lakeloom.session import fresh_path, ship_package
 from lakeloom.sources.readers import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -73,91 +71,56 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> Non
 
 
 class BatchWriter(Protocol):
-    """Receives Arrow record batches of one partition; ``close`` is called once at the end."""
+    """Receives Arrow record batches of one partition; ``close`` is called once at the end.
 
-    def write(self, batch: pa.RecordBatch) -> None: ...
+    ``write`` returns the rows that the target refused, as (row number, reason), and stores all
+    others. Any exception means that the target itself failed, and fails the task.
+    """
+
+    def write(self, batch: pa.RecordBatch) -> Sequence[tuple[int, str]]: ...
     def close(self) -> None: ...
 
 
-REPORT_SCHEMA = "partition int, written bigint, failed bigint, errors array<string>"
+REPORT_SCHEMA = "partition int, written bigint, rejected_row string, reason string"
 
 
-def write_batches(
-    df: DataFrame,
-    open_writer: Callable[[int], BatchWriter],
-    batch_size: int = 1000,
-    max_reported: int = 100,
-) -> DataFrame:
+def write_batches(df: DataFrame, open_writer: Callable[[int], BatchWriter], batch_size: int = 1000) -> DataFrame:
     """Send every row to a caller-supplied writer, one writer per partition, ``batch_size``
     rows per Arrow batch. Rows cross to Python as Arrow batches, never one by one.
 
-    When a batch fails, its rows are retried one at a time. A failing row is reported and
-    skipped, and the load goes on. ``open_writer`` gets the partition id, so a writer can
-    name its output deterministically and a retried task overwrites what a lost attempt
-    wrote. Returns one report row per partition (rows written, rows failed, the first
-    errors), already computed.
+    The report has one row per partition with the number of rows written, and one row for every
+    refused row, with the row and the reason. Executors write it to the shared folder, so none
+    is left out however many there are. A task that fails is run again from its first row, so
+    the target must accept a row twice, for instance by key.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         writer = open_writer(part)
-        written = failed = 0
-        errors: list[str] = []
+        written = 0
         try:
             for big in batches:
                 for start in range(0, big.num_rows, batch_size):
                     batch = big.slice(start, batch_size)
-                    try:
-                        writer.write(batch)
-                        written += batch.num_rows
-                    except Exception:
-                        for i in range(batch.num_rows):
-                            row = batch.slice(i, 1)
-                            try:
-                                writer.write(row)
-                                written += 1
-                            except Exception as exc:
-                                failed += 1
-                                if len(errors) < max_reported:
-                                    errors.append(f"{row.to_pylist()[0]}: {exc}")
+                    refused = list(writer.write(batch) or ())
+                    written += batch.num_rows - len(refused)
+                    if refused:
+                        rows = [str(batch.slice(i, 1).to_pylist()[0]) for i, _ in refused]
+                        yield report([None] * len(rows), rows, [reason for _, reason in refused], part)
         finally:
             writer.close()
-        if failed:
-            log.warning("partition %d: %d rows skipped", part, failed)
-        yield pa.RecordBatch.from_pydict(
-            {"partition": [part], "written": [written], "failed": [failed], "errors": [errors]},
-            schema=pa.schema([("partition", pa.int32()), ("written", pa.int64()), ("failed", pa.int64()),
-                              ("errors", pa.list_(pa.string()))]),
-        )
-
-    ship_package(df.sparkSession)
-    report = df.mapInArrow(send, REPORT_SCHEMA)
-    rows = report.collect()
-    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
-
-
-class ParquetFolderWriter:
-    """A batch writer that streams a partition's batches into one Parquet file of a shared
-    folder, one row group per batch.
-
-    The file is named by partition id, so a retried task rewrites the same name and a lost
-    executor leaves no duplicates behind.
-    """
-
-    def __init__(self, folder: str, partition: int):
-        self.fs, self.root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
-        self.fs.create_dir(self.root, recursive=True)
-        self.path = f"{self.root}/part-{partition:05d}.parquet"
-        self.writer: pq.ParquetWriter | None = None
-
-    def write(self, batch: pa.RecordBatch) -> None:
-        if self.writer is None:
-            self.writer = pq.ParquetWriter(self.path, batch.schema, filesystem=self.fs)
-        self.writer.write_batch(batch)
-
-    def close(self) -> None:
-        if self.writer is not None:
-            self.writer.close()
+        yield report([written], [None], [None], part)
+
+    def report(written: list, rows: list, reasons: list, part: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part] * len(rows), pa.int32()), pa.array(written, pa.int64()), pa.array(rows, pa.string()), pa.array(reasons, pa.string())],
+            ["partition", "written", "rejected_row", "reason"])
+
+    spark = df.sparkSession
+    ship_package(spark)
+    path = fresh_path(spark, "write-reports")
+    df.mapInArrow(send, REPORT_SCHEMA).write.parquet(path)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
 def export(df: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -29,6 +29,8 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Seq
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
     try:
         log = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return latest_per_key(log, keys, [F.col(BATCH)]).select(*schema.names)

@@ -4,6 +4,7 @@ import codecs
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F, types as T
 
 from lakeloom import schemas
@@ -91,33 +92,60 @@ class Collect:
 
     def write(self, batch):
         values = batch.column(0).to_pylist()
-        if any(v < 0 for v in values):
-            raise ValueError("negative")
-        for v in values:
-            self.f.write(json.dumps({"x": v}) + "\n")
+        if 999 in values:
+            raise OSError("no space left")
+        self.f.writelines(json.dumps({"x": v}) + "\n" for v in values if v >= 0)
+        return [(i, "negative") for i, v in enumerate(values) if v < 0]
 
     def close(self):
         self.f.close()
 
 
-def test_write_batches_skips_failing_rows(spark, scratch):
+def test_write_batches_reports_every_refused_row(spark, scratch):
     folder = f"{scratch}/sink"
     os.makedirs(folder)
-    df = spark.range(0, 50, numPartitions=3).select(F.when(F.col("id") == 7, -1).otherwise(F.col("id")).alias("x"))
-    report = write_batches(df, lambda p: Collect(folder, p), batch_size=10).collect()
+    df = spark.range(0, 2000, numPartitions=3).select(F.when(F.col("id") % 2 == 1, -F.col("id")).otherwise(F.col("id")).alias("x"))
+    report = write_batches(df, lambda p: Collect(folder, p), batch_size=300).collect()
     written = [json.loads(line)["x"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))]
-    assert sorted(written) == [i for i in range(50) if i != 7]
-    assert sum(r.failed for r in report) == 1 and sum(r.written for r in report) == 49
-    assert any("negative" in e for r in report for e in r.errors)
-
-
-def test_parquet_folder_writer_round_trip(spark, scratch):
-    from lakeloom.sources import ParquetFolderWriter
-    df = spark.range(0, 1000, numPartitions=4).select("id", (F.col("id") * 2).alias("y"))
-    write_batches(df, lambda p: ParquetFolderWriter(f"{scratch}/pq", p), batch_size=100)
-    write_batches(df, lambda p: ParquetFolderWriter(f"{scratch}/pq", p), batch_size=100)
-    back = spark.read.parquet(f"{scratch}/pq")
-    assert back.count() == 1000 and back.agg(F.sum("y")).first()[0] == 999000
+    assert sorted(written) == list(range(0, 2000, 2))
+    assert sum(r.written or 0 for r in report) == 1000 and sum(r.reason == "negative" for r in report) == 1000
+    assert "{'x': -7}" in {r.rejected_row for r in report}
+
+
+def test_write_batches_fails_when_the_target_does(spark, scratch):
+    with pytest.raises(Exception, match="no space left"):
+        write_batches(spark.range(990, 1010).select(F.col("id").alias("x")), lambda p: Collect(scratch, p))
+
+
+def test_json_load_replaces_earlier_rows(spark, scratch):
+    schema = spark.range(1).schema
+    for n, parts in ((100, 4), (50, 2)):
+        spark.range(0, n, numPartitions=parts).write.json(f"{scratch}/in{n}")
+        assert warehouse.load_json_files(spark, [f"{scratch}/in{n}"], [], schema, f"{scratch}/table").count() == n
+
+
+def test_times_and_keys_do_not_depend_on_the_session(spark):
+    """03:30 does not exist in Helsinki on the day that clocks change."""
+    from lakeloom.functions import parse_review_time, parse_ride_time, ride_key, whole_hours
+    old = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Helsinki")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        row = spark.sql("SELECT timestamp_ntz'2021-03-28 03:30:00' a, timestamp_ntz'2021-03-28 06:30:00' b, '2021-01-01 10:00:00\n' t, double(0) v").select(
+            whole_hours("a", "b").alias("h"), whole_hours("b", "a").alias("back"), ride_key("v", F.lit("7"), "a").alias("k"),
+            parse_review_time("t").alias("r"), parse_ride_time("t").alias("d")).first()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert tuple(row) == (3, -3, "0.000000000000000000_7_2021-03-28 03:30:00", None, None)
+
+
+def test_ride_export_keeps_line_breaks_in_names(spark, scratch):
+    header = ",".join(name for name, _ in schemas.RIDE_EXPORT_HEADER)
+    with open(f"{scratch}/2021-04_date.csv", "w") as f:
+        f.write(header + '\n2021-04-06 20:35:28,2021-04-06 20:45:28,007,"Two\nlines",008,B,5.5,60,1,1,1,1,1,1\n')
+    rows = read_ride_export(spark, scratch).collect()
+    assert [(r.departure_name, r.distance_m) for r in rows] == [("Two\nlines", 5.5)]
 
 
 def test_drop_index_column(spark, scratch):
