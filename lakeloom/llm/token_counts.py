@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.llm.storage import pieces, utf8
@@ -47,7 +46,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "
     and empty texts have no tokens and no sections.
     """
     ship_package(docs.sparkSession)
-    kept = docs.select(*[c for c in docs.columns if c not in ("n_tokens", "sections", text)], F.col(text).alias("_text"))
+    kept = docs.select(*[c for c in docs.columns if c not in ("n_tokens", "sections", text)], text)
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,5 +76,5 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "
                     [*batch.schema.names[:-1], "n_tokens", "sections"])
 
     section = T.StructType([T.StructField(c, T.LongType()) for c in ("start_byte", "end_byte", "n_tokens")])
-    return kept.mapInArrow(run, T.StructType([*kept.drop("_text").schema.fields, T.StructField("n_tokens", T.LongType()),
+    return kept.mapInArrow(run, T.StructType([*kept.drop(text).schema.fields,T.StructField("n_tokens", T.LongType()),
                                               T.StructField("sections", T.ArrayType(section))]))
