@@ -52,7 +52,8 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 def write_snapshot(cleaned: DataFrame, path: str) -> bool:
     """Write the cleaned snapshot as CSV with header, replacing the previous one. An input
-    without data rows takes the no-data branch and leaves ``path`` untouched."""
+    without data rows takes the no-data branch and leaves ``path`` untouched. Pass unsorted
+    rows, so that the test for data rows reads only the first of them."""
     if cleaned.isEmpty():
         return False
     write_csv(cleaned, path)
@@ -64,9 +65,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_reviews_clean(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = clean_reviews(_reviews(spark, root))
-    write_snapshot(cleaned, fresh_path(spark, "reviews", "snapshot"))
-    return cleaned
+    cleaned, path = clean_rows(_reviews(spark, root)), fresh_path(spark, "reviews", "snapshot")
+    return newest_first(read_snapshot(spark, path) if write_snapshot(cleaned, path) else cleaned)
 
 
 _WS = r"\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -333,7 +333,7 @@ def load_and_report(spark: SparkSession, snapshot_path: str, served_path: str, r
 
 def run_reviews_load_and_report(spark: SparkSession, root: str) -> DataFrame:
     snapshot = fresh_path(spark, "reviews", "snapshot")
-    write_snapshot(clean_reviews(_reviews(spark, root)), snapshot)
+    write_snapshot(clean_rows(_reviews(spark, root)), snapshot)
     return load_and_report(spark, snapshot, fresh_path(spark, "reviews", "served"), fresh_path(spark, "reviews", "reports"))
 
 

@@ -10,7 +10,7 @@ the shuffle. Rankings go through ``rank_within``, which sorts only the histogram
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakeloom import schemas
 from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, path_month, ride_key, to_decimal18, zero_if_missing
@@ -143,9 +143,10 @@ def write_route_files(counts: DataFrame, path: str) -> None:
 
 
 def run_rides_route_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = route_counts(_rides(spark, root))
-    write_route_files(counts, fresh_path(spark, "rides", "route_counts"))
-    return counts.orderBy("month", *route_order())
+    path = fresh_path(spark, "rides", "route_counts")
+    write_route_files(route_counts(_rides(spark, root)), path)
+    return read_export(spark, path, schemas.ROUTE_COUNTS).select(
+        "month", "departure_name", "return_name", "count").orderBy("month", *route_order())
 
 
 RIDES_ROUTE_COUNTS_SQL = f"""
@@ -155,14 +156,14 @@ SELECT month, departure_name, return_name, count(*) AS count FROM ({_RIDES_SQL})
 
 def publish_route_counts(counts: DataFrame, path: str) -> None:
     """Publish route counts: months present in ``counts`` replace their earlier rows, other
-    months stay; publishing the same result twice changes nothing."""
-    publish_partitions(counts, path, "month")
+    months stay; publishing the same result twice changes nothing. The rows of a month are
+    brought together first, so it gets few files; adaptive execution splits a month that is
+    too large for one task."""
+    publish_partitions(counts.hint("rebalance", F.col("month")), path, "month")
 
 
 def read_route_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(
-        "departure_name string, return_name string, count bigint, month string"
-    ).parquet(path).select("month", "departure_name", "return_name", "count")
+    return spark.read.schema(schemas.ROUTE_COUNTS).parquet(path).select("month", "departure_name", "return_name", "count")
 
 
 def station_counts(rides: DataFrame) -> DataFrame:
@@ -470,12 +471,13 @@ SELECT * FROM (
 
 
 def station_month_rank(rides: DataFrame) -> DataFrame:
-    """Departure stations per month: rides, share of the month and rank (ties share)."""
+    """Departure stations per month: rides, share of the month and rank (ties share). The
+    windows run over one row per station of a month, not over rides."""
     counts = rides.groupBy("month", "departure_id").agg(F.count(F.lit(1)).alias("rides"))
-    totals = rides.groupBy("month").agg(F.count(F.lit(1)).alias("_total"))
-    ranked = rank_within(counts, ["month"], "rides", "station_rank")
-    return ranked.join(totals, "month").select(
-        "month", "departure_id", "rides", (F.col("rides") / F.col("_total")).alias("share"), "station_rank")
+    month = Window.partitionBy("month")
+    return counts.select(
+        "month", "departure_id", "rides", (F.col("rides") / F.sum("rides").over(month)).alias("share"),
+        F.rank().over(month.orderBy(F.desc("rides"))).alias("station_rank"))
 
 
 def run_rides_station_month_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -535,8 +537,8 @@ def station_directory(raw: DataFrame) -> DataFrame:
     """One row per station id: most used name (ties by name), most seen latitude and longitude
     (ties by the smaller value) and the number of sightings.
 
-    Sightings are first collapsed to (id, name, lat, lon) counts, so the three mode
-    searches run over distinct combinations, not over rides.
+    Sightings are first collapsed to (id, name, lat, lon) counts. Each combination then counts
+    for its name, its latitude and its longitude, so one scan of the rides gives all three.
     """
     sides = F.explode(F.array(
         F.struct(F.col("departure_id").alias("id"), F.col("departure_name").alias("name"),
@@ -548,18 +550,21 @@ def station_directory(raw: DataFrame) -> DataFrame:
         raw.select(sides.alias("s")).select("s.*").filter(F.col("id").isNotNull())
         .groupBy("id", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     )
-    total = seen.groupBy("id").agg(F.sum("n").cast("bigint").alias("sightings"))
+    values = F.explode(F.array(
+        F.struct(F.lit("name").alias("kind"), F.col("name").alias("text"), F.lit(None).cast("double").alias("number")),
+        F.struct(F.lit("lat").alias("kind"), F.lit(None).cast("string").alias("text"), F.col("lat").alias("number")),
+        F.struct(F.lit("lon").alias("kind"), F.lit(None).cast("string").alias("text"), F.col("lon").alias("number")),
+    ))
+    counted = seen.select("id", "n", values.alias("v")).groupBy("id", "v").agg(F.sum("n").alias("m"))
 
-    def mode(col: str, out: str) -> DataFrame:
-        per = seen.filter(F.col(col).isNotNull()).groupBy("id", col).agg(F.sum("n").alias("m"))
-        return per.groupBy("id").agg(F.min(F.struct((-F.col("m")).alias("neg"), F.col(col).alias("v")))["v"].alias(out))
+    def mode(kind: str, value: str):
+        v = F.col(f"v.{value}")
+        ranked = F.struct((-F.col("m")).alias("neg"), v.alias("v"))
+        return F.min(F.when((F.col("v.kind") == kind) & v.isNotNull(), ranked))["v"]
 
-    return (
-        total.join(mode("name", "name"), "id", "left")
-        .join(mode("lat", "latitude"), "id", "left")
-        .join(mode("lon", "longitude"), "id", "left")
-        .select(F.col("id").alias("station_id"), "name", "latitude", "longitude", "sightings")
-    )
+    return counted.groupBy(F.col("id").alias("station_id")).agg(
+        mode("name", "text").alias("name"), mode("lat", "number").alias("latitude"), mode("lon", "number").alias("longitude"),
+        F.sum(F.when(F.col("v.kind") == "name", F.col("m"))).cast("bigint").alias("sightings"))
 
 
 def run_rides_station_directory(spark: SparkSession, root: str) -> DataFrame:

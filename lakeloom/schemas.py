@@ -89,6 +89,9 @@ RIDES = T.StructType(
     + [T.StructField("month", _S, True)]
 )
 
+# Rides per route, in files partitioned by month.
+ROUTE_COUNTS = _struct(("departure_name", _S), ("return_name", _S), ("count", _L), ("month", _S))
+
 _DEC = T.DecimalType(38, 18)
 RIDE_MEASURES = [
     "distance_m", "duration_sec", "avg_speed_kmh", "departure_latitude", "departure_longitude",

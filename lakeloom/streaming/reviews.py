@@ -47,7 +47,7 @@ def snapshot_on_arrival(spark: SparkSession, landing: str, work: str, checkpoint
             T.StructType(list(schemas.APP_REVIEWS.fields) + [T.StructField("batch_id", T.LongType())])
         ).parquet(arrived).drop("batch_id")
         path = f"{snapshots}/v={batch_id:012d}"
-        if reviews.write_snapshot(reviews.clean_reviews(landed), path):
+        if reviews.write_snapshot(reviews.clean_rows(landed), path):
             spark.createDataFrame([(batch_id, path)], MARKER).coalesce(1).write.mode("overwrite").json(
                 f"{markers}/v={batch_id:012d}")
 
@@ -86,7 +86,7 @@ def daily_rating_stream(spark: SparkSession, landing: str, table: str, checkpoin
     cleaned = reviews.clean_rows(review_stream(spark, landing)).filter(F.col("at").isNotNull())
     daily = cleaned.groupBy(day_start("at").alias("date")).agg(
         F.avg("score").alias("avg_rating"), F.count(F.lit(1)).alias("reviews"))
-    _run(daily.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table)), checkpoint)
+    _run(daily.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table, ["date"])), checkpoint)
 
 
 def read_daily_rating(spark: SparkSession, table: str) -> DataFrame:
@@ -98,7 +98,7 @@ def comment_counts_stream(spark: SparkSession, landing: str, table: str, checkpo
     content = clean_text(F.coalesce(F.col("content"), F.lit("-")))
     rows = review_stream(spark, landing).select(F.when(content != "", content).alias("content"))
     counts = rows.groupBy("content").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table)), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table, ["content"])), checkpoint)
 
 
 def read_top_comments(spark: SparkSession, table: str, k: int = 5) -> DataFrame:

@@ -65,7 +65,7 @@ def rollup_stream(
                 changes = rides.daily_metrics(rows.drop("ride_date", "batch_id"))
             else:
                 changes = rides.monthly_metrics(landed.drop("batch_id"))
-            write_changes(rides.as_keyed(changes), batch_id, table)
+            write_changes(rides.as_keyed(changes), batch_id, table, [changes.columns[0]])
         finally:
             parsed.unpersist()
 
@@ -79,6 +79,7 @@ def read_rollup(spark: SparkSession, work: str, level: str = "day") -> DataFrame
 
 # --- running route counts -----------------------------------------------------------------
 
+ROUTE = ["month", "departure_name", "return_name"]
 ROUTE_COUNTS = T.StructType([T.StructField("month", T.StringType()), T.StructField("departure_name", T.StringType()),
                              T.StructField("return_name", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -87,11 +88,11 @@ def route_counts_stream(spark: SparkSession, landing: str, table: str, checkpoin
     """Running ride counts per (departure month, departure_name, return_name), state in the
     checkpoint; a late ride counts in its departure month."""
     counts = rides.route_counts(rides.split_by_month(ride_stream(spark, landing, max_files)))
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table)), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table, ROUTE)), checkpoint)
 
 
 def read_route_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table, ROUTE_COUNTS, ["month", "departure_name", "return_name"])
+    return read_current(spark, table, ROUTE_COUNTS, ROUTE)
 
 
 # --- readiness from notifications ---------------------------------------------------------
@@ -106,7 +107,7 @@ def readiness_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     messages = message_stream(spark, landing, max_files)
     keys = messages.select(F.explode(object_keys("message")).alias("o")).select(F.col("o.key").alias("key"))
     flags = rides.month_flags(rides.tag_keys(keys))
-    _run(flags.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table)), checkpoint)
+    _run(flags.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, i, table, ["month"])), checkpoint)
 
 
 def read_readiness(spark: SparkSession, table: str) -> DataFrame:

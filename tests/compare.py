@@ -30,9 +30,11 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, exact: bool = False):
     if v is None:
         return None
+    if exact:
+        return format(v.normalize(), "f")
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -52,8 +54,9 @@ def _key(row):
     return tuple((x is None, "" if x is None else str(x)) for x in row)
 
 
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def normalized(rows, exact=()) -> list[tuple]:
+    """Rows in a common order. Columns whose position is in ``exact`` hold decimals to compare in full."""
+    return sorted((tuple(_norm(v, i in exact) for i, v in enumerate(r)) for r in rows), key=_key)
 
 
 def assert_same(df, sql: str, root: str, allow_empty: bool = False) -> None:
@@ -62,7 +65,9 @@ def assert_same(df, sql: str, root: str, allow_empty: bool = False) -> None:
     assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
     if not allow_empty:
         assert expected, "reference result is empty, the comparison would prove nothing"
-    a, b = normalized(got), normalized(expected)
+    both = [*got, *expected]
+    exact = {i for i in range(len(cols)) if all(r[i] is None or isinstance(r[i], decimal.Decimal) for r in both)}
+    a, b = normalized(got, exact), normalized(expected, exact)
     if a != b:
         extra = [r for r in a if r not in b][:5]
         missing = [r for r in b if r not in a][:5]

@@ -42,3 +42,8 @@ def test_city_filter_reaches_the_scan(spark):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "StartsWith(city" in text or "startswith" in text.lower()
     assert "isnotnull(return_date" in plan(df)
+
+
+@pytest.mark.parametrize("job", [rides.run_rides_station_directory, rides.run_rides_station_month_rank], ids=lambda j: j.__name__)
+def test_rides_are_scanned_once(spark, job):
+    assert plan(job(spark, data_dir("sf0.01"))).count("FileScan parquet") == 1

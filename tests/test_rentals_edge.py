@@ -90,3 +90,15 @@ def test_films_without_copies_keep_duplicates_and_null_titles(spark):
     t = frames(spark, film=[(1, "x"), (2, "x"), (3, None), (4, "y")], inventory=[(1, 4, 1)])
     got = [r.title for r in rentals.films_not_in_inventory(t["film"], t["inventory"]).collect()]
     assert sorted(got, key=str) == sorted(["x", "x", None], key=str)
+
+
+def test_reactivated_renters_rented_after_their_last_payment(spark):
+    day = lambda d: dt.datetime(2024, 6, d)
+    # Renter 1 came back, 2 rented at the moment of the last payment, 3 never paid, 4 is active, 5 has no address.
+    renter = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 2, 0), (4, 2, 1), (5, 9, 0)], "customer_id long, address_id long, active int")
+    address = spark.createDataFrame([(1, "Turku"), (2, None)], "address_id long, city string")
+    rental = spark.createDataFrame([(1, day(1)), (1, day(5)), (1, day(6)), (2, day(4)), (3, day(8)), (4, day(9)), (1, None)],
+                                   "customer_id long, rental_date timestamp_ntz")
+    payment = spark.createDataFrame([(1, day(2)), (1, day(4)), (2, day(4)), (3, None), (4, day(1))], "customer_id long, payment_date timestamp_ntz")
+    got = {tuple(r) for r in rentals.renter_reactivation(renter, address, rental, payment).collect()}
+    assert got == {("Turku", 2, 1), (None, 1, 0)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F, types as T
 
 from lakeloom import schemas
 from lakeloom.plans import warehouse
+from lakeloom.plans import rides
 from lakeloom.sources import (
     export, input_status, publish_partitions, read_export, read_json, read_ride_export, replace_all, write_batches,
     write_csv,
@@ -179,3 +180,11 @@ def test_csv_folder_reads_every_csv_with_its_origin(spark, scratch):
     got = sorted((r.file_name, r.v) for r in df.collect())
     assert got == [("2021-04_date.csv", 0), ("2021-04_date.csv", 1), ("2021-05_date.csv", 0), ("2021-05_date.csv", 1),
                    ("2021-05_date.csv", 2)]
+
+
+def test_published_route_counts_have_few_files_per_month(spark, scratch):
+    rows = [(f"2022-{m:02d}", f"stop {i}", "harbour", i) for m in (5, 6) for i in range(100)]
+    counts = spark.createDataFrame(rows, "month string, departure_name string, return_name string, count long").repartition(16)
+    rides.publish_route_counts(counts, f"{scratch}/published")
+    assert len(spark.read.parquet(f"{scratch}/published").inputFiles()) <= 4
+    assert sorted(tuple(r) for r in rides.read_route_counts(spark, f"{scratch}/published").collect()) == sorted(rows)

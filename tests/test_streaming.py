@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom import schemas
 from lakeloom.sources import write_csv
+from lakeloom.streaming import changelog
 from lakeloom.streaming import reviews as review_streams
 from lakeloom.streaming import rides as ride_streams
 from lakeloom.streaming.changelog import read_current, write_changes
@@ -163,3 +164,16 @@ def test_replayed_batches_change_nothing(spark, scratch):
     assert [r.avg_distance for r in ride_streams.read_rollup(spark, work, "day").collect()] == [20.0]
     assert [r["count"] for r in ride_streams.read_route_counts(spark, counts).collect()] == [2]
     assert ride_streams.read_raw_landing(spark, raw).count() == 2
+
+
+def test_changelog_reads_only_the_newest_fold_and_what_follows(spark, scratch):
+    path, schema = f"{scratch}/log", "key string, v int"
+    batch = lambda i: spark.createDataFrame([("k", i), (f"only-{i}", i)], schema)
+    for i in [*range(changelog.FOLD_EVERY), changelog.FOLD_EVERY - 1, changelog.FOLD_EVERY]:
+        write_changes(batch(i), i, path, ["key"])
+    current = read_current(spark, path, batch(0).schema, ["key"])
+    got = {r.key: r.v for r in current.collect()}
+    assert got == {"k": changelog.FOLD_EVERY} | {f"only-{i}": i for i in range(changelog.FOLD_EVERY + 1)}
+    after = f"{path}/batch_id={changelog.FOLD_EVERY}"
+    folded = f"{path}_folded/batch_id={changelog.FOLD_EVERY - 1}"
+    assert spark.read.parquet(after).count() == 2 and spark.read.parquet(folded).count() == changelog.FOLD_EVERY + 1
