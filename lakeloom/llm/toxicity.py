@@ -3,7 +3,8 @@
 Words are embedded through hashes of the whole word and of its first bytes. Convolutions of
 several widths run over the whole text; each filter is max-pooled within segments of the text,
 and a text is described by its two strongest segments and the mean over all segments. The
-network is trained in numpy on a bounded labelled sample; scoring is one pass over all texts.
+network is trained in numpy on a bounded labelled sample; all other labelled texts set the
+thresholds, and scoring is one pass over all texts.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.storage import pieces, utf8
-from lakeloom.llm.training import labelled_sample
+from lakeloom.llm.training import known_labels, labelled_sample, sampled_labels
 from lakeloom.llm.word_hashes import hash_slices, lower, token_spans
 from lakeloom.session import ship_package
 
 WIDTHS = (1, 2, 3)
 SEGMENT = 64
+#: Thresholds lie on multiples of half a bin of the score's range.
+BINS = 1000
 
 
 def word_ids(data: np.ndarray, offsets: np.ndarray, buckets: int, prefix: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,48 +147,63 @@ class ConvolutionalModel:
                     np.add.at(self.embedding, touched, -rate * 2 * g / np.sqrt(squares[touched])[:, None])
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """The cut with the highest F1, halfway to the next lower score; ``default`` without positives."""
-    if not labels.sum():
+def best_threshold(bins: dict[int, tuple[int, int]], default: float) -> float:
+    """The cut with the highest F1, halfway to the next lower scores; ``default`` without positives.
+
+    ``bins`` has the number of documents and of positives for each of the ``BINS`` equal parts
+    of the score's range that occurs.
+    """
+    order = sorted(bins, reverse=True)
+    seen, hits = np.cumsum([bins[k] for k in order], axis=0).T if order else np.zeros((2, 1), np.int64)
+    if not hits[-1]:
         return default
-    order = np.argsort(-scores, kind="stable")
-    scores, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + labels.sum())
-    f1[:-1][scores[1:] == scores[:-1]] = 0
-    k = int(f1.argmax())
-    return float((scores[k] + (scores[k + 1] if k + 1 < len(scores) else 0)) / 2)
+    k = int((2 * hits / (seen + hits[-1])).argmax())
+    below = order[k + 1] + 1 if k + 1 < len(order) else 0
+    return (order[k] + below) / (2 * BINS)
+
+
+def score_counts(docs: DataFrame, known: DataFrame, model: ConvolutionalModel, key: str, text: str) -> dict[str | None, dict[int, tuple[int, int]]]:
+    """Documents and positives by language and score bin, for all documents with a label in ``known``."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), lang.alias("lang")).join(known, "key")
+    # Of repeated keys one row is used.
+    once = score(rows, model).groupBy("key", "label").agg(F.max(F.struct("toxicity", "lang")).alias("top"))
+    found: dict[str | None, dict[int, tuple[int, int]]] = {}
+    level = F.least(F.floor(F.col("top.toxicity") * BINS), F.lit(BINS - 1)).cast("int")
+    for r in once.groupBy("top.lang", level.alias("bin")).agg(F.count("*").alias("n"), F.sum(F.col("label").cast("bigint")).alias("positives")).collect():
+        found.setdefault(r.lang, {})[r.bin] = (r.n, r.positives)
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
           max_training_docs: int = 6000, min_language_positives: int = 20) -> ConvolutionalModel:
     """Fit the classifier on at most ``max_training_docs`` labelled documents.
 
-    A fifth of them is held back to set the thresholds: one for each language with at least
-    ``min_language_positives`` positives among them, one for all others. Languages only choose
-    a threshold and are no input of the score. Without labels the scores are an even prior.
+    A fifth of the labels is never used for that. These and all others beyond the bound set the
+    thresholds: one for each language with at least ``min_language_positives`` positives among
+    them, one for all others. Languages only choose a threshold and are no input of the score.
+    Without labels the scores are an even prior.
     """
-    texts, marks, langs = labelled_sample(docs, labels, label, key, text, max_training_docs)
-    model, marks = ConvolutionalModel(), np.array(marks, np.int64)
+    fitting = labels.where(F.pmod(F.xxhash64(F.lit("threshold"), F.col(key)), F.lit(5)) != 4)
+    texts, marks, _ = labelled_sample(docs, fitting, label, key, text, max_training_docs)
+    model, marks = ConvolutionalModel(thresholds={None: 0.5}), np.array(marks, np.int64)
     if not len(marks):
-        model.thresholds[None] = 0.5
         return model
     parts = []
     for t in texts:
         data = np.frombuffer(t.encode(), np.uint8)
         parts.append(word_ids(data, np.array([0, len(data)]), model.buckets, model.prefix)[0] if len(data) else np.zeros((0, 2), np.int32))
-    pack = lambda rows: (np.concatenate([parts[i] for i in rows]), np.cumsum([0, *(len(parts[i]) for i in rows)]))
-    held = np.arange(len(marks)) % 5 == 4
-    model.fit(*pack(np.flatnonzero(~held)), marks[~held])
-    if held.any():
-        scores, truth = np.concatenate([model.score(*pack([i])) for i in np.flatnonzero(held)]), marks[held]
-        model.thresholds[None] = best_threshold(scores, truth, 0.5)
-        spoken = np.array([x or "" for x in langs])[held]
-        for lang in sorted(set(spoken) - {""}):
-            own = spoken == lang
-            if truth[own].sum() >= min_language_positives:
-                model.thresholds[lang] = best_threshold(scores[own], truth[own], model.thresholds[None])
-    else:
-        model.thresholds[None] = 0.5
+    model.fit(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), marks)
+    fitted = sampled_labels(fitting, label, key, max_training_docs)
+    counts = score_counts(docs, known_labels(labels, label, key).join(F.broadcast(fitted), "key", "left_anti"), model, key, text)
+    total: dict[int, tuple[int, int]] = {}
+    for bins in counts.values():
+        for k, (n, positives) in bins.items():
+            total[k] = (total.get(k, (0, 0))[0] + n, total.get(k, (0, 0))[1] + positives)
+    model.thresholds[None] = best_threshold(total, 0.5)
+    for lang, bins in counts.items():
+        if lang and sum(positives for _, positives in bins.values()) >= min_language_positives:
+            model.thresholds[lang] = best_threshold(bins, model.thresholds[None])
     return model
 
 

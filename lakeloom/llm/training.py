@@ -11,6 +11,17 @@ def key_remainder(key: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % modulus
 
 
+def known_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
+    """One row (``key``, ``label``) for each labelled key; null keys and labels are left out."""
+    return (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label")))
+
+
+def sampled_labels(labels: DataFrame, label: str, key: str, limit: int) -> DataFrame:
+    """The first ``limit`` known labels in the order of a hash of their key."""
+    return known_labels(labels, label, key).orderBy(F.xxhash64("key"), "key").limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, limit: int) -> tuple[list[str], list[int], list[str]]:
     """Whole texts, labels and languages of at most ``limit`` labelled documents.
 
@@ -18,9 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, te
     run. Labels and texts that are null are left out; of repeated keys one row is used.
     The sample of keys is small and bounded, so joining it moves no other text.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-              .groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
-              .orderBy(F.xxhash64("key"), "key").limit(limit))
+    chosen = sampled_labels(labels, label, key, limit)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     rows = (docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), lang.alias("lang"))
             .join(F.broadcast(chosen), "key").toPandas().drop_duplicates("key").sort_values("key"))

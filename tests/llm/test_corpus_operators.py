@@ -230,6 +230,19 @@ def test_toxicity_on_held_out_documents(spark, odd_docs):
     assert toxicity.score(odd_docs, toxicity.train(docs, labels.limit(0))).count() == odd_docs.count()
 
 
+def test_all_labels_beyond_the_training_bound_set_thresholds(spark):
+    insult = lambda w, rng: [*w, "vile"]
+    docs, labels = labelled(spark, random.Random(8), 600, insult)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 6 == 0, "es").otherwise("en"))
+    # A fifth of 200 labels has no 20 positives in Spanish, the 400 and more others do.
+    assert set(toxicity.train(docs, labels, max_training_docs=200).thresholds) == {None, "en", "es"}
+
+
+def test_thresholds_separate_counted_scores():
+    assert toxicity.best_threshold({900: (5, 5), 600: (2, 2), 100: (50, 1)}, 0.5) == (600 + 101) / 2000
+    assert toxicity.best_threshold({900: (5, 0)}, 0.4) == toxicity.best_threshold({}, 0.4) == 0.4
+
+
 def test_quality_on_held_out_documents(spark, odd_docs):
     docs, labels = labelled(spark, random.Random(7), 600, lambda w, rng: [x + " |" for x in w])
     model = quality_model.train(docs, labels.where("doc_id < 400"))
