@@ -71,6 +71,11 @@ class ConvolutionalModel:
         x = np.zeros((rows + max(WIDTHS), self.dims), np.float32)
         x[place] = self.embedding[ids[:, 0]] + self.embedding[ids[:, 1]]
         maps = [sum(x[j:rows + j] @ self.weights[f"w{w}"][j] for j in range(w)) for w in WIDTHS]
+        # A window that reaches past the end of its own text sees padding or the next text.
+        left = np.zeros(rows, np.int64)
+        left[place] = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
+        for w, found in zip(WIDTHS, maps):
+            found[left < w] = -np.inf
         maps = np.concatenate(maps, axis=1).reshape(-1, SEGMENT, len(self.weights["b"]))
         peak = maps.argmax(axis=1)
         top = np.take_along_axis(maps, peak[:, None], 1)[:, 0] + self.weights["b"]

@@ -238,6 +238,17 @@ def test_all_labels_beyond_the_training_bound_set_thresholds(spark):
     assert set(toxicity.train(docs, labels, max_training_docs=200).thresholds) == {None, "en", "es"}
 
 
+def test_score_of_a_text_does_not_depend_on_its_neighbours():
+    model = toxicity.ConvolutionalModel()
+    rng = np.random.default_rng(9)
+    model.embedding[:-1] = rng.normal(0, 1, model.embedding[:-1].shape)
+    texts = [rng.integers(0, model.buckets, (n, 2)).astype(np.int32) + [0, model.buckets] for n in (0, 1, 2, 63, 64, 65, 0, 128, 5)]
+    alone = [model.score(t, np.array([0, len(t)]))[0] for t in texts]
+    for order in (range(9), range(8, -1, -1)):
+        together = model.score(np.concatenate([texts[i] for i in order]), np.cumsum([0, *(len(texts[i]) for i in order)]))
+        assert np.allclose(together, [alone[i] for i in order], atol=1e-5)
+
+
 def test_thresholds_separate_counted_scores():
     assert toxicity.best_threshold({900: (5, 5), 600: (2, 2), 100: (50, 1)}, 0.5) == (600 + 101) / 2000
     assert toxicity.best_threshold({900: (5, 0)}, 0.4) == toxicity.best_threshold({}, 0.4) == 0.4
