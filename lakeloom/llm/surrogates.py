@@ -33,21 +33,22 @@ KINDS = {
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d{1,2})\.){3}(?:25[0-5]|2[0-4]\d|1?\d{1,2})(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
-ANY = "|".join(KINDS.values())
+#: Group 1 holds a secret: secrets can have the form of other kinds, all others tell their kind by form.
+ANY = "|".join(f"({pattern})" if kind == "secret" else pattern for kind, pattern in KINDS.items())
+KEYWORD = r"(?i:token|secret|password|api_?key)"
 #: A cheap first look: texts without any of these have no entity.
-HINT = rf"[@0-9]|(?i:token|secret|password|api_?key)|{WOMEN}|{MEN}"
+HINT = rf"[@0-9]|{KEYWORD}|{WOMEN}|{MEN}"
 
 
 def kind_of(entity: Column) -> Column:
-    """Kind of a detected entity, from its form alone."""
+    """Kind of a detected entity that is no secret, from its form."""
     return (F.when(entity.contains("@"), "email").when(entity.startswith("+"), "phone")
             .when(entity.rlike(rf"^(?:{KINDS['address']})$"), "address").when(entity.rlike(r"^[\d -]{16,19}$"), "card")
             .when(entity.rlike(rf"^(?:{WOMEN}|{MEN})\.? "), "name").otherwise("secret"))
 
 
-def canonical(entity: Column) -> Column:
+def canonical(entity: Column, kind: Column) -> Column:
     """What spellings of one entity share: case of emails, title of names, separators of numbers."""
-    kind = kind_of(entity)
     return (F.when(kind == "email", F.lower(entity)).when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
             .when(kind == "name", F.regexp_replace(entity, rf"^(?:{WOMEN}|{MEN})\.? ", "")).otherwise(entity))
 
@@ -76,7 +77,8 @@ def _digits(key: str, entity: Column) -> Column:
     """The entity with its digits permuted and everything else in place. A ``+`` country code stays."""
     head = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
     rest = F.substring(entity, F.length(head) + 1, F.length(entity))
-    return F.concat(head, bind(rest, lambda r: bind(F.regexp_replace(r, r"\D", ""), lambda digits: _refilled(key, r, digits))))
+    return F.concat(head, bind(rest, lambda r: bind(F.regexp_replace(r, r"\D", ""), lambda digits: (
+        F.when(F.length(digits) >= 2, _refilled(key, r, digits)).otherwise(r)))))
 
 
 def _refilled(key: str, rest: Column, digits: Column) -> Column:
@@ -126,8 +128,11 @@ def _secret(entity: Column, digest: Column) -> Column:
     return F.when(entity.rlike("^[0-9a-f]+$"), hexed).when(entity.rlike("^[0-9A-F]+$"), F.upper(hexed)).otherwise(classed)
 
 
-def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None) -> Column:
-    """The keyed replacement of a detected entity. ``retries`` numbers further attempts by canonical form."""
+def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None) -> Column:
+    """The keyed replacement of a detected entity, whose form tells the kind if none is given.
+
+    ``retries`` numbers further attempts by canonical form.
+    """
     def made(x: Column) -> Column:
         domain = F.lower(F.substring_index(x.entity, "@", -1))
         email = F.concat(_letters(x.digest, 1, 20), F.lit("@"), bind(_digest(key, domain), lambda d: _letters(d, 1, 8)), F.lit("."), F.substring_index(domain, ".", -1))
@@ -140,19 +145,23 @@ def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None) -
             attempt = F.when(x.form == form, str(n)).otherwise(attempt)
         return F.struct(x.entity.alias("entity"), x.kind.alias("kind"), _digest(key, x.kind, x.form, attempt).alias("digest"))
 
-    named = bind(entity, lambda e: F.struct(e.alias("entity"), kind_of(e).alias("kind"), canonical(e).alias("form")))
+    told = F.struct(entity.alias("entity"), (kind_of(entity) if kind is None else kind).alias("kind"))
+    named = bind(told, lambda e: F.struct(e.entity.alias("entity"), e.kind.alias("kind"), canonical(e.entity, e.kind).alias("form")))
     return bind(bind(named, drawn), made)
 
 
 def _found(text: Column) -> Column:
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    """The entities of a text, each with the kind of the pattern that matched."""
+    matches = lambda hint, group: F.when(text.rlike(hint), F.regexp_extract_all(text, F.lit(ANY), F.lit(group))).otherwise(F.array().cast("array<string>"))
+    return F.zip_with(matches(HINT, 0), matches(KEYWORD, 1), lambda entity, secret: F.struct(
+        entity.alias("entity"), F.when(secret != "", "secret").otherwise(kind_of(entity)).alias("kind")))
 
 
 def colliding(docs: DataFrame, key: str, text: str, retries: dict[str, int], limit: int) -> list[str]:
     """Canonical forms, all but the first of each group, whose surrogates are equal."""
-    kinds = docs.select(F.explode(_found(F.col(text))).alias("entity")).distinct()
-    kinds = kinds.where(kind_of(F.col("entity")).isin("email", "name", "secret"))
-    made = kinds.select(canonical(F.col("entity")).alias("form"), bind(surrogate(F.col("entity"), key, retries), canonical).alias("new"))
+    entity, kind = F.col("entity"), F.col("kind")
+    kinds = docs.select(F.inline(_found(F.col(text)))).where(kind.isin("email", "name", "secret")).distinct()
+    made = kinds.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind), lambda new: canonical(new, kind)).alias("new"))
     first = made.groupBy("new").agg(F.min("form").alias("first"), F.max("form").alias("last")).where("first < last")
     rows = made.join(first, "new").where("form > first").select("form").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
@@ -173,7 +182,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", max_ret
         retries |= {form: retries.get(form, 0) + 1 for form in forms}
     value = F.col(text)
     # What lies between the entities, and the entities' surrogates, in turn.
-    new = F.array_join(F.zip_with(F.split(value, ANY, -1), F.transform(_found(value), lambda e: surrogate(e, key, retries)),
+    new = F.array_join(F.zip_with(F.split(value, ANY, -1), F.transform(_found(value), lambda e: surrogate(e.entity, key, retries, e.kind)),
                                   lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit("")))), "")
     n = F.coalesce(F.size(_found(value)), F.lit(0))
     return docs.withColumns({"n_replaced": n, text: F.when(value.rlike(HINT), new).otherwise(value)})

@@ -205,6 +205,17 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd_docs):
     assert same.count() == 0
 
 
+def test_secrets_in_the_form_of_numbers(spark):
+    # All secrets here are made up for the test.
+    texts = ["password: ----------------", "password: +abcdefghijklmnopq", "token=+_______________", "secret: 1234-5678-9012-3456"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert [got[i].n_replaced for i in range(4)] == [1] * 4
+    assert got[0].text == texts[0] and got[2].text == texts[2]  # nothing in them to replace
+    assert re.fullmatch(r"password: \+[a-z]{17}", got[1].text) and got[1].text != texts[1]
+    assert re.fullmatch(r"secret: \d{4}-\d{4}-\d{4}-\d{4}", got[3].text) and got[3].text != texts[3]
+
+
 def test_numbers_are_permuted_without_collisions(spark):
     numbers = spark.range(10**4).select(F.format_string("+%d 55 555 %04d", F.lit(9), "id").alias("e"))
     assert numbers.select(surrogates.surrogate(F.col("e"), "key")).distinct().count() == 10**4
