@@ -1,15 +1,16 @@
 """Main text of HTML pages by tag-path ratios.
 
 Every text block belongs to a path of tags from the root. Text length and punctuation, less the
-text of links, are added up per path, fused into all enclosing paths, and the page's content
-is the deepest container path whose share of its parent's weight passes a threshold. All
-blocks in it are kept, short ones too, except parts that tags or class names mark as
-navigation, advertising, comments and the like.
+text of links, are averaged over the blocks of a path. These ratios are smoothed in page order
+and fused with the unsmoothed ones, and every container with a block above the threshold is
+content. All its blocks are kept, short ones too, with the headings and short blocks beside it,
+except parts that tags or class names mark as navigation, advertising, comments and the like.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Block elements that hold text themselves; a path is never cut below their parent.
+#: Block elements that hold text themselves; the container of a block is what encloses them.
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead table ul ol dl pre blockquote figcaption figure address caption".split())
 MARKED_TAGS = frozenset("head nav footer aside form button menu dialog".split())
 #: Words of class, id and role values that mark a part which is not the article.
@@ -37,7 +38,9 @@ MARKED_NAMES = frozenset("""ad ads advert adverts advertisement advertisements s
     nav navigation navbar menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice gdpr popup modal overlay
     comment comments disqus respond reply replies share sharing social related recommended newsletter subscribe signup login widget
     pagination pager skip toolbar complementary contentinfo""".split())
-SHARE = 0.6
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Content scores at least this share of the best score, or one standard deviation if that is less.
+SHARE = 0.2
 #: Weight of a punctuation mark in characters, and of text inside article or main elements.
 MARK_WEIGHT, ARTICLE_WEIGHT = 10, 3
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -105,25 +108,51 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    return path[:next((k for k, tag in enumerate(path) if tag in TEXT), len(path))]
+
+
+def _scores(blocks: list[tuple[Block, str]]) -> list[float]:
+    """Score of each block: its path's weight per block, fused with the same smoothed in page order."""
+    weights: dict[tuple[str, ...], list[float]] = defaultdict(list)
+    for block, text in blocks:
+        weight = max(0, len(text) - block.linked) + MARK_WEIGHT * len(_PUNCTUATION.findall(text)) + 1
+        weights[block.path].append(weight if {"article", "main"}.isdisjoint(block.path) else weight * ARTICLE_WEIGHT)
+    means = {path: sum(found) / len(found) for path, found in weights.items()}
+    ratios = [means[block.path] for block, _ in blocks]
+    padded = [ratios[0], *ratios, ratios[-1]]
+    return [math.sqrt(x * (before + 2 * x + after) / 4) for before, x, after in zip(padded, ratios, padded[2:])]
+
+
+def _surroundings(container: tuple[str, ...]) -> tuple[str, ...]:
+    """The article or main element around a container, or else its parent below the page's body."""
+    for tag in ("article", "main"):
+        if tag in container:
+            return container[:container.index(tag) + 1]
+    return container[:-1] if container[:-1] and container[-2] not in ("html", "body") else container
+
+
 def main_text(page: str | None) -> str:
     """The text blocks of a page's content, white space folded, joined by empty lines."""
     blocks = [(b, " ".join(html.unescape("".join(b.parts)).split())) for b in blocks_of(page or "")]
     blocks = [(b, text) for b, text in blocks if text]
-    weights: dict[tuple[str, ...], float] = defaultdict(float)
-    for block, text in blocks:
-        weight = max(0, len(text) - block.linked) + MARK_WEIGHT * len(_PUNCTUATION.findall(text)) + 1
-        if not {"article", "main"}.isdisjoint(block.path):
-            weight *= ARTICLE_WEIGHT
-        depth = next((k for k, tag in enumerate(block.path) if tag in TEXT), len(block.path))
-        for k in range(depth + 1):
-            weights[block.path[:k]] += weight
-    root: tuple[str, ...] = ()
-    while inner := [p for p in weights if len(p) == len(root) + 1 and p[:-1] == root]:
-        best = max(inner, key=lambda p: (weights[p], p))
-        if weights[best] < SHARE * weights[root]:
-            break
-        root = best
-    return "\n\n".join(text for block, text in blocks if block.path[:len(root)] == root)
+    if not blocks:
+        return ""
+    scores = _scores(blocks)
+    mean = sum(scores) / len(scores)
+    cut = min(SHARE * max(scores), math.sqrt(sum((x - mean) ** 2 for x in scores) / len(scores)))
+    content = {_container(block.path) for (block, _), score in zip(blocks, scores) if score >= cut}
+    articles = {around for c in content if (around := _surroundings(c)) and around[-1] in ("article", "main")}
+    parents = {_surroundings(c) for c in content} - articles
+    enclosing = {c[:k] for c in content for k in range(len(c))}
+
+    def is_kept(block: Block, text: str) -> bool:
+        own = _container(block.path)
+        if own in content or any(own[:k] in articles for k in range(1, len(own) + 1)):
+            return True
+        return 2 * block.linked <= len(text) and (own in parents or (own in enclosing and not HEADINGS.isdisjoint(block.path)))
+
+    return "\n\n".join(text for block, text in blocks if is_kept(block, text))
 
 
 def extract_text(pages: DataFrame, source: str = "html", output: str = "text") -> DataFrame:

@@ -65,6 +65,19 @@ def test_main_text_of_pages(spark):
     assert {r.id: r.text[:5] for r in rows.collect()} == {1: "Title", 2: "", 3: "", 4: "plain"}
 
 
+def test_main_text_of_nested_and_split_articles():
+    long = "<p>A sentence of the article, long enough to count as content.</p>"
+    told = long[3:-4]
+    links = "<div><ul>" + "<li><a href='/x'>Another page</a></li>" * 5 + "</ul></div>"
+    for page, expected in [
+            (f"<article><h1>Title</h1><div class=body>{long * 4}</div></article>", ["Title", *[told] * 4]),
+            (f"<article><div>{long * 3}</div><section>{long * 7}</section></article>", [told] * 10),
+            (f"<article><header><h1>Title</h1></header><section>{long * 3}</section></article>", ["Title", *[told] * 3]),
+            (f"<body><h1>Title</h1><main><p>By A. Writer</p><section>{long * 5}</section></main>{links}</body>", ["Title", "By A. Writer", *[told] * 5]),
+            (f"<body>{links}<section><h2>One</h2>{long * 3}</section><center>{long * 7}</center></body>", ["One", *[told] * 10])]:
+        assert page_text.main_text(page) == "\n\n".join(expected)
+
+
 def test_vote_measures_equal_brute_force(spark, odd_docs):
     rng = random.Random(2)
     texts = [" ".join(words(rng, rng.randrange(1, 60), 5)).replace("w3", "#\nw3 |") for _ in range(60)]
