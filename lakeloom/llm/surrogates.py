@@ -2,7 +2,9 @@
 
 Emails, phone numbers, card numbers, network addresses, secrets and names after a title are
 replaced by values of the same kind and format. A surrogate depends only on the key and the
-entity, so an entity has the same one wherever it occurs. Numbers are replaced by a keyed
+entity, so an entity has the same one wherever it occurs and however it is spelled. Given names
+and surnames have surrogates of their own, and where a text has a name after a title, its words
+are replaced in the rest of that text too. Numbers are replaced by a keyed
 permutation of all numbers of that length, so two numbers never meet; the other kinds are
 checked for collisions over the whole corpus. Only built-in functions are used.
 """
@@ -17,18 +19,24 @@ from lakeloom.llm.storage import bind
 #: Titles that tell the gender of the name after them.
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 MEN = "Mr|Herr|Señor|Monsieur|Господин"
-#: Given names for surrogates, by gender and script; 16 each, one per hexadecimal digit.
+#: Endings of given names for surrogates, by gender and script; 16 each, one per hexadecimal digit.
 GIVEN = {
     ("women", "latin"): "Ada Bea Cora Dora Edna Flora Greta Hanna Ida Jana Karla Lena Mona Nora Olga Paula",
     ("men", "latin"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Kurt Leon Max Noah Otto Paul",
     ("women", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Раиса Софья Юлия",
     ("men", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Максим Никита Олег Павел Роман Юрий",
 }
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+#: A digit of a phone number with the separators before it.
+_DIGIT = r"(?:\)?[ ./-]?\(?\d)"
+#: Numbers of countries with one length end there; others have 8 to 15 digits in groups of any size.
+PHONE = rf"(?<![\d+])\+(?:(?:[17]|44){_DIGIT}{{10}}|3[134]{_DIGIT}{{9}}|\d{_DIGIT}{{7,14}})(?!\d)"
 #: One pattern per kind. No pattern can begin inside a longer run of its own characters.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?i:(?<=\b(?:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?))[A-Za-z0-9+/_-]{16,}",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "phone": PHONE,
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d{1,2})\.){3}(?:25[0-5]|2[0-4]\d|1?\d{1,2})(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -41,16 +49,15 @@ HINT = rf"[@0-9]|{KEYWORD}|{WOMEN}|{MEN}"
 
 
 def kind_of(entity: Column) -> Column:
-    """Kind of a detected entity that is no secret, from its form."""
+    """Kind of a detected entity that is neither secret nor part of a name, from its form."""
     return (F.when(entity.contains("@"), "email").when(entity.startswith("+"), "phone")
             .when(entity.rlike(rf"^(?:{KINDS['address']})$"), "address").when(entity.rlike(r"^[\d -]{16,19}$"), "card")
-            .when(entity.rlike(rf"^(?:{WOMEN}|{MEN})\.? "), "name").otherwise("secret"))
+            .when(entity.rlike(rf"^(?:{WOMEN}|{MEN})\.? "), "name").otherwise("mention"))
 
 
 def canonical(entity: Column, kind: Column) -> Column:
-    """What spellings of one entity share: case of emails, title of names, separators of numbers."""
-    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
-            .when(kind == "name", F.regexp_replace(entity, rf"^(?:{WOMEN}|{MEN})\.? ", "")).otherwise(entity))
+    """What spellings of one entity share: case of emails, separators of numbers."""
+    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).otherwise(entity))
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -75,7 +82,7 @@ def _permute(key: str, high: Column, low: Column, high_size: Column, low_size: C
 
 def _digits(key: str, entity: Column) -> Column:
     """The entity with its digits permuted and everything else in place. A ``+`` country code stays."""
-    head = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
+    head = F.regexp_extract(entity, rf"^\+(?:{COUNTRY})", 0)
     rest = F.substring(entity, F.length(head) + 1, F.length(entity))
     return F.concat(head, bind(rest, lambda r: bind(F.regexp_replace(r, r"\D", ""), lambda digits: (
         F.when(F.length(digits) >= 2, _refilled(key, r, digits)).otherwise(r)))))
@@ -104,18 +111,15 @@ def _letters(digest: Column, start: int, n: int) -> Column:
     return F.concat(*[F.translate(F.substring(digest, start + i, 1), "0123456789abcdef", "aeiouaeiouaeioua" if i % 2 else "bcdfghjklmnprstv") for i in range(n)])
 
 
-def _name(entity: Column, digest: Column) -> Column:
-    """Title and number of words stay; gender follows the title, script the name's letters."""
-    title = F.regexp_extract(entity, rf"^(?:{WOMEN}|{MEN})\.? ", 0)
-    name = F.substring(entity, F.length(title) + 1, F.length(entity))
-    cyrillic, woman = name.rlike(r"\p{IsCyrillic}"), title.rlike(rf"^(?:{WOMEN})\b")
-    place = F.conv(F.substring(digest, 1, 1), 16, 10).cast("int")
-    pick = lambda who, script: F.get(F.split(F.lit(GIVEN[who, script]), " "), place)
-    given = F.when(cyrillic, F.when(woman, pick("women", "cyrillic")).otherwise(pick("men", "cyrillic"))).otherwise(
-        F.when(woman, pick("women", "latin")).otherwise(pick("men", "latin")))
-    latin = _letters(digest, 2, 12)
-    family = F.initcap(F.when(cyrillic, F.concat(F.translate(latin, "aeioubcdfghjklmnprstv", "аеиоубцдфгхжклмнпрств"), F.when(woman, "ова").otherwise("ов"))).otherwise(latin))
-    return F.concat(title, F.when(name.contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family))
+def _name(kind: Column, woman: Column, word: Column, digest: Column) -> Column:
+    """A given name or surname; gender follows the title, script the word's letters."""
+    cyrillic, place = word.rlike(r"\p{IsCyrillic}"), F.conv(F.substring(digest, 1, 1), 16, 10).cast("int")
+    pick = lambda who, script: F.get(F.split(F.lit(GIVEN[who, script].lower()), " "), place)
+    script = lambda latin: F.when(cyrillic, F.translate(latin, "aeioubcdfghjklmnprstv", "аеиоубцдфгхжклмнпрств")).otherwise(latin)
+    given = F.concat(script(_letters(digest, 2, 10)), F.when(cyrillic, F.when(woman, pick("women", "cyrillic")).otherwise(pick("men", "cyrillic"))).otherwise(
+        F.when(woman, pick("women", "latin")).otherwise(pick("men", "latin"))))
+    family = F.concat(script(_letters(digest, 2, 12)), F.when(~cyrillic, "").when(woman, "ова").otherwise("ов"))
+    return F.initcap(F.when(kind == "given", given).otherwise(family))
 
 
 def _secret(entity: Column, digest: Column) -> Column:
@@ -128,16 +132,17 @@ def _secret(entity: Column, digest: Column) -> Column:
     return F.when(entity.rlike("^[0-9a-f]+$"), hexed).when(entity.rlike("^[0-9A-F]+$"), F.upper(hexed)).otherwise(classed)
 
 
-def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None) -> Column:
+def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None, woman: Column | None = None) -> Column:
     """The keyed replacement of a detected entity, whose form tells the kind if none is given.
 
+    Names are replaced word by word, as ``given`` or ``family``; ``woman`` tells their gender.
     ``retries`` numbers further attempts by canonical form.
     """
     def made(x: Column) -> Column:
         domain = F.lower(F.substring_index(x.entity, "@", -1))
         email = F.concat(_letters(x.digest, 1, 20), F.lit("@"), bind(_digest(key, domain), lambda d: _letters(d, 1, 8)), F.lit("."), F.substring_index(domain, ".", -1))
         return (F.when(x.kind == "email", email).when(x.kind == "address", _address(key, x.entity)).when(x.kind.isin("phone", "card"), _digits(key, x.entity))
-                .when(x.kind == "name", _name(x.entity, x.digest)).otherwise(_secret(x.entity, x.digest)))
+                .when(x.kind.isin("given", "family"), _name(x.kind, F.lit(False) if woman is None else woman, x.entity, x.digest)).otherwise(_secret(x.entity, x.digest)))
 
     def drawn(x: Column) -> Column:
         attempt = F.lit("0")
@@ -150,18 +155,50 @@ def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, k
     return bind(bind(named, drawn), made)
 
 
+def _name_parts(entity: Column) -> Column:
+    """The words of a name after a title: a surname, or a given name and a surname."""
+    words = F.split(F.regexp_replace(entity, rf"^(?:{WOMEN}|{MEN})\.? ", ""), " ")
+    woman = entity.rlike(rf"^(?:{WOMEN})\b")
+    return bind(words, lambda found: F.transform(found, lambda word, i: F.struct(
+        word.alias("entity"), F.when(i + 1 < F.size(found), "given").otherwise("family").alias("kind"), woman.alias("woman"))))
+
+
+def _people(text: Column) -> Column:
+    """Words of the names after titles in a text, without those it also has in lower case."""
+    names = F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0))
+    is_common = lambda word: F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})")))
+    return F.when(text.rlike(KINDS["name"]), F.filter(F.array_distinct(F.flatten(F.transform(names, _name_parts))), lambda x: ~is_common(x.entity))).otherwise(
+        F.array().cast(PARTS))
+
+
+PARTS = "array<struct<entity:string,kind:string,woman:boolean>>"
+
+
 def _found(text: Column) -> Column:
-    """The entities of a text, each with the kind of the pattern that matched."""
-    matches = lambda hint, group: F.when(text.rlike(hint), F.regexp_extract_all(text, F.lit(ANY), F.lit(group))).otherwise(F.array().cast("array<string>"))
-    return F.zip_with(matches(HINT, 0), matches(KEYWORD, 1), lambda entity, secret: F.struct(
-        entity.alias("entity"), F.when(secret != "", "secret").otherwise(kind_of(entity)).alias("kind")))
+    """``pattern`` of the entities of a text, and for each of them its ``title`` and ``parts`` with their kinds."""
+    def matched(x: Column) -> Column:
+        secrets = F.when(text.rlike(KEYWORD), F.regexp_extract_all(text, x.pattern, F.lit(1))).otherwise(F.array().cast("array<string>"))
+
+        def parts(entity: Column, secret: Column) -> Column:
+            kind = F.when(secret != "", "secret").otherwise(kind_of(entity))
+            return bind(kind, lambda k: F.struct(
+                F.when(k == "name", F.regexp_extract(entity, rf"^(?:{WOMEN}|{MEN})\.? ", 0)).otherwise("").alias("title"),
+                F.when(k == "name", _name_parts(entity)).when(k == "mention", F.slice(F.filter(x.people, lambda p: p.entity == entity), 1, 1))
+                .otherwise(F.array(F.struct(entity.alias("entity"), k.alias("kind"), F.lit(False).alias("woman")))).alias("parts")))
+
+        return F.struct(x.pattern.alias("pattern"), F.zip_with(F.regexp_extract_all(text, x.pattern, F.lit(0)), secrets, parts).alias("entities"))
+
+    words = lambda people: F.array_join(F.transform(people, lambda p: p.entity), "|")
+    pattern = lambda people: F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), words(people), F.lit(r")(?!\p{L})"))).otherwise(ANY)
+    return bind(bind(_people(text), lambda people: F.struct(people.alias("people"), pattern(people).alias("pattern"))), matched)
 
 
 def colliding(docs: DataFrame, key: str, text: str, retries: dict[str, int], limit: int) -> list[str]:
     """Canonical forms, all but the first of each group, whose surrogates are equal."""
-    entity, kind = F.col("entity"), F.col("kind")
-    kinds = docs.select(F.inline(_found(F.col(text)))).where(kind.isin("email", "name", "secret")).distinct()
-    made = kinds.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind), lambda new: canonical(new, kind)).alias("new"))
+    entity, kind, value = F.col("entity"), F.col("kind"), F.col(text)
+    found = docs.where(value.rlike(HINT)).select(F.explode(F.flatten(F.transform(_found(value).entities, lambda x: x.parts))).alias("part"))
+    kinds = found.select("part.*").where(kind.isin("email", "given", "family", "secret")).distinct()
+    made = kinds.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind, F.col("woman")), lambda new: canonical(new, kind)).alias("new"))
     first = made.groupBy("new").agg(F.min("form").alias("first"), F.max("form").alias("last")).where("first < last")
     rows = made.join(first, "new").where("form > first").select("form").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
@@ -181,8 +218,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", max_ret
     while forms := colliding(docs, key, text, retries, max_retries):
         retries |= {form: retries.get(form, 0) + 1 for form in forms}
     value = F.col(text)
+    replaced = lambda x: F.concat(x.title, F.array_join(F.transform(x.parts, lambda p: surrogate(p.entity, key, retries, p.kind, p.woman)), " "))
     # What lies between the entities, and the entities' surrogates, in turn.
-    new = F.array_join(F.zip_with(F.split(value, ANY, -1), F.transform(_found(value), lambda e: surrogate(e.entity, key, retries, e.kind)),
-                                  lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit("")))), "")
-    n = F.coalesce(F.size(_found(value)), F.lit(0))
-    return docs.withColumns({"n_replaced": n, text: F.when(value.rlike(HINT), new).otherwise(value)})
+    new = bind(_found(value), lambda found: F.struct(F.size(found.entities).alias("n"), F.array_join(F.zip_with(
+        F.split(value, found.pattern, -1), F.transform(found.entities, replaced), lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit("")))), "").alias("text")))
+    done = docs.withColumn(text, F.when(value.rlike(HINT), new).otherwise(F.struct(F.lit(0).alias("n"), value.alias("text"))))
+    return done.withColumns({"n_replaced": value.n, text: value.text})

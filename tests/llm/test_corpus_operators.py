@@ -218,6 +218,22 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd_docs):
     assert same.count() == 0
 
 
+def test_spellings_of_one_person_or_number_share_a_surrogate(spark):
+    # All personal data here is made up for the test.
+    docs = spark.createDataFrame([
+        (1, "Mr Ivan Petrov came. Later Mr Petrov left, and Petrov's hat stayed. Ivan!"), (2, "Petrov and Mrs Anna Petrov, Miss The bus in the rain. The end."),
+        (3, "+1 (017) 555-7713 or +10175557713 42 times"), (4, "+33 6 12 34 56 78, +34 612 34 56 78, +33612345678.")], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert [got[i].n_replaced for i in (1, 2, 3, 4)] == [4, 3, 2, 3]
+    given, family = re.match(r"Mr (\w+) (\w+) came", got[1].text).groups()
+    assert got[1].text == f"Mr {given} {family} came. Later Mr {family} left, and {family}'s hat stayed. {given}!"
+    assert re.fullmatch(rf"{family} and Mrs \w+ {family}, Miss \w+ bus in the rain\. The end\.", got[2].text) and "Anna" not in got[2].text
+    digits = [re.sub(r"\D", "", x) for x in re.findall(r"\+1[\d ()-]*\d(?= )", got[3].text.replace(" 42 times", " "))]
+    assert len(digits) == 2 and digits[0] == digits[1] != "10175557713" and got[3].text.endswith(" 42 times")
+    french, spanish, plain = re.fullmatch(r"(\+33 \d \d\d \d\d \d\d \d\d), (\+34 \d{3} \d\d \d\d \d\d), (\+33\d{9})\.", got[4].text).groups()
+    assert french.replace(" ", "") == plain != "+33612345678" and spanish != "+34 612 34 56 78"
+
+
 def test_secrets_in_the_form_of_numbers(spark):
     # All secrets here are made up for the test.
     texts = ["password: ----------------", "password: +abcdefghijklmnopq", "token=+_______________", "secret: 1234-5678-9012-3456"]
