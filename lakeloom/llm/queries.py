@@ -37,8 +37,7 @@ def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document: toxicity score, the fixed cut at 0.3, and the verdict at its language's threshold."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = key_remainder("doc_id", 4) == 2
-    model = toxicity.train(docs, labels.where(~held_out))
-    scored = toxicity.score(docs.select("doc_id", "text", "lang"), model)
+    scored = toxicity.classify(docs.select("doc_id", "text", "lang"), labels.where(~held_out), keep_text=False)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "is_toxic")
 

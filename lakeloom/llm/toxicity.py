@@ -10,15 +10,15 @@ thresholds, and scoring is one pass over all texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.storage import pieces, utf8
-from lakeloom.llm.training import known_labels, labelled_sample, sampled_labels
+from lakeloom.llm.storage import materialize, pieces, utf8
+from lakeloom.llm.training import known_labels, labelled_texts, sampled_labels
 from lakeloom.llm.word_hashes import hash_slices, lower, token_spans
 from lakeloom.session import ship_package
 
@@ -47,14 +47,13 @@ def _segments(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ConvolutionalModel:
-    """Parameters of the network; ``thresholds`` maps a language to its cut, None to the rest's."""
+    """Parameters of the network."""
 
     buckets: int = 1 << 16
     prefix: int = 6
     dims: int = 8
     filters: int = 12
     seed: int = 7
-    thresholds: dict[str | None, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         rng = np.random.default_rng(self.seed)
@@ -167,12 +166,12 @@ def best_threshold(bins: dict[int, tuple[int, int]], default: float) -> float:
     return (order[k] + below) / (2 * BINS)
 
 
-def score_counts(docs: DataFrame, known: DataFrame, model: ConvolutionalModel, key: str, text: str) -> dict[str | None, dict[int, tuple[int, int]]]:
-    """Documents and positives by language and score bin, for all documents with a label in ``known``."""
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), lang.alias("lang")).join(known, "key")
+def score_counts(scored: DataFrame, known: DataFrame, key: str = "doc_id") -> dict[str | None, dict[int, tuple[int, int]]]:
+    """Documents and positives by language and score bin, for all scored documents with a label in ``known``."""
+    lang = F.col("lang") if "lang" in scored.columns else F.lit(None).cast("string")
+    rows = scored.select(F.col(key).alias("key"), F.struct("toxicity", lang.alias("lang")).alias("top")).join(known, "key")
     # Of repeated keys one row is used.
-    once = score(rows, model).groupBy("key", "label").agg(F.max(F.struct("toxicity", "lang")).alias("top"))
+    once = rows.groupBy("key", "label").agg(F.max("top").alias("top"))
     found: dict[str | None, dict[int, tuple[int, int]]] = {}
     level = F.least(F.floor(F.col("top.toxicity") * BINS), F.lit(BINS - 1)).cast("int")
     for r in once.groupBy("top.lang", level.alias("bin")).agg(F.count("*").alias("n"), F.sum(F.col("label").cast("bigint")).alias("positives")).collect():
@@ -180,18 +179,19 @@ def score_counts(docs: DataFrame, known: DataFrame, model: ConvolutionalModel, k
     return found
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-          max_training_docs: int = 6000, min_language_positives: int = 20) -> ConvolutionalModel:
-    """Fit the classifier on at most ``max_training_docs`` labelled documents.
+def fitting_labels(labels: DataFrame, label: str = "toxic", key: str = "doc_id", max_training_docs: int = 6000) -> DataFrame:
+    """(key, label) of the labels that fit the network: at most ``max_training_docs``.
 
-    A fifth of the labels is never used for that. These and all others beyond the bound set the
-    thresholds: one for each language with at least ``min_language_positives`` positives among
-    them, one for all others. Languages only choose a threshold and are no input of the score.
-    Without labels the scores are an even prior.
+    A fifth of the labels is never among them, so some are always left to set thresholds.
     """
-    fitting = labels.where(F.pmod(F.xxhash64(F.lit("threshold"), F.col(key)), F.lit(5)) != 4)
-    texts, marks, _ = labelled_sample(docs, fitting, label, key, text, max_training_docs)
-    model, marks = ConvolutionalModel(thresholds={None: 0.5}), np.array(marks, np.int64)
+    usable = labels.where(F.pmod(F.xxhash64(F.lit("threshold"), F.col(key)), F.lit(5)) != 4)
+    return sampled_labels(usable, label, key, max_training_docs)
+
+
+def train(docs: DataFrame, chosen: DataFrame, key: str = "doc_id", text: str = "text") -> ConvolutionalModel:
+    """Fit the network on the documents of ``fitting_labels``. Without labels the scores are an even prior."""
+    texts, marks, _ = labelled_texts(docs, chosen, key, text)
+    model, marks = ConvolutionalModel(), np.array(marks, np.int64)
     if not len(marks):
         return model
     parts = []
@@ -199,28 +199,38 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
         data = np.frombuffer(t.encode(), np.uint8)
         parts.append(word_ids(data, np.array([0, len(data)]), model.buckets, model.prefix)[0] if len(data) else np.zeros((0, 2), np.int32))
     model.fit(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), marks)
-    fitted = sampled_labels(fitting, label, key, max_training_docs)
-    counts = score_counts(docs, known_labels(labels, label, key).join(F.broadcast(fitted), "key", "left_anti"), model, key, text)
+    return model
+
+
+def language_thresholds(counts: dict[str | None, dict[int, tuple[int, int]]], weight: int = 20) -> dict[str | None, float]:
+    """The cut of each language, and under None that of all others, from ``score_counts``.
+
+    A language's own best cut counts as much as it has positives, and the general cut as much
+    as ``weight`` of them, so a language with few labels stays close to the general cut.
+    """
     total: dict[int, tuple[int, int]] = {}
     for bins in counts.values():
         for k, (n, positives) in bins.items():
             total[k] = (total.get(k, (0, 0))[0] + n, total.get(k, (0, 0))[1] + positives)
-    model.thresholds[None] = best_threshold(total, 0.5)
+    general = best_threshold(total, 0.5)
+    cuts: dict[str | None, float] = {None: general}
     for lang, bins in counts.items():
-        if lang and sum(positives for _, positives in bins.values()) >= min_language_positives:
-            model.thresholds[lang] = best_threshold(bins, model.thresholds[None])
-    return model
+        if lang:
+            positives = sum(p for _, p in bins.values())
+            cuts[lang] = (positives * best_threshold(bins, general) + weight * general) / (positives + weight)
+    return cuts
 
 
-def score(docs: DataFrame, model: ConvolutionalModel, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``is_toxic`` (at or above the threshold of its language).
+def score(docs: DataFrame, model: ConvolutionalModel, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``toxicity`` (0 to 1); a column of this name is replaced.
 
-    Columns of these names are replaced. Null and empty texts get the score of a text without
-    words. Without a ``lang`` column, or for a null or unseen language, the general threshold holds.
+    Null and empty texts get the score of a text without words. Without ``keep_text`` the
+    text does not leave the Python worker.
     """
     ship_package(docs.sparkSession)
-    shared, kept = docs.sparkSession.sparkContext.broadcast(model), docs.drop("toxicity", "is_toxic")
-    column = kept.columns.index(text)
+    shared, given = docs.sparkSession.sparkContext.broadcast(model), docs.drop("toxicity")
+    column = given.columns.index(text)
+    kept = [i for i in range(len(given.columns)) if keep_text or i != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
@@ -230,11 +240,34 @@ def score(docs: DataFrame, model: ConvolutionalModel, text: str = "text", lang:
             for a, b in pieces(offsets, 1 << 18):
                 ids, bounds = word_ids(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], network.buckets, network.prefix)
                 found.append(network.score(ids, bounds))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(np.concatenate(found))],
+                                             [*(batch.schema.names[i] for i in kept), "toxicity"])
 
-    scored = kept.mapInArrow(run, kept.select("*", F.lit(0.0).alias("toxicity")).schema)
-    cut = F.lit(model.thresholds[None])
-    for name, value in model.thresholds.items():
-        if name is not None and lang in kept.columns:
+    left = given if keep_text else given.drop(text)
+    return given.mapInArrow(run, left.select("*", F.lit(0.0).alias("toxicity")).schema)
+
+
+def judge(scored: DataFrame, thresholds: dict[str | None, float], lang: str = "lang") -> DataFrame:
+    """``scored`` with ``is_toxic``: at or above the threshold of its language.
+
+    Without a ``lang`` column, or for a null or unseen language, the general threshold holds.
+    """
+    cut = F.lit(thresholds[None])
+    for name, value in thresholds.items():
+        if name is not None and lang in scored.columns:
             cut = F.when(F.col(lang) == name, value).otherwise(cut)
     return scored.withColumn("is_toxic", F.col("toxicity") >= cut)
+
+
+def classify(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
+             keep_text: bool = True, max_training_docs: int = 6000) -> DataFrame:
+    """``docs`` with ``toxicity`` and ``is_toxic``, by a network trained on ``labels``.
+
+    All texts are scored once and written with their scores. Labels not used for fitting then
+    set a threshold per language; only keys, languages and scores meet them. Languages choose a
+    threshold and are no input of the score. Without labels every score is an even prior.
+    """
+    chosen = materialize(fitting_labels(labels, label, key, max_training_docs), "fitting-labels")
+    scored = materialize(score(docs.drop("is_toxic"), train(docs, chosen, key, text), text, keep_text), "toxicity")
+    left = known_labels(labels, label, key).join(F.broadcast(chosen), "key", "left_anti")
+    return judge(scored, language_thresholds(score_counts(scored, left, key)))

@@ -22,15 +22,21 @@ def sampled_labels(labels: DataFrame, label: str, key: str, limit: int) -> DataF
     return known_labels(labels, label, key).orderBy(F.xxhash64("key"), "key").limit(limit)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, limit: int) -> tuple[list[str], list[int], list[str]]:
-    """Whole texts, labels and languages of at most ``limit`` labelled documents.
+def labelled_texts(docs: DataFrame, chosen: DataFrame, key: str, text: str) -> tuple[list[str], list[int], list[str]]:
+    """Whole texts, labels and languages of the documents in a bounded table (key, label).
 
-    Labels are taken in the order of a hash of their key, so the sample is the same on every
-    run. Labels and texts that are null are left out; of repeated keys one row is used.
-    The sample of keys is small and bounded, so joining it moves no other text.
+    Null texts are left out; of repeated keys one row is used. ``chosen`` is small, so joining
+    it moves no other text.
     """
-    chosen = sampled_labels(labels, label, key, limit)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     rows = (docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), lang.alias("lang"))
             .join(F.broadcast(chosen), "key").toPandas().drop_duplicates("key").sort_values("key"))
     return rows["text"].tolist(), rows["label"].astype(int).tolist(), rows["lang"].tolist()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, limit: int) -> tuple[list[str], list[int], list[str]]:
+    """``labelled_texts`` of at most ``limit`` labels, taken in the order of a hash of their key.
+
+    So the sample is the same on every run. Labels that are null are left out.
+    """
+    return labelled_texts(docs, sampled_labels(labels, label, key, limit), key, text)

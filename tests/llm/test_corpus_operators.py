@@ -264,18 +264,25 @@ def accuracy(scored, labels, column, label):
 def test_toxicity_on_held_out_documents(spark, odd_docs):
     insult = lambda w, rng: [x if rng.random() > 0.1 else rng.choice(["nasty", "vile", "awful"]) for x in w] + ["vile"]
     docs, labels = labelled(spark, random.Random(6), 600, insult)
-    model = toxicity.train(docs, labels.where("doc_id < 400"))
+    model = toxicity.train(docs, toxicity.fitting_labels(labels.where("doc_id < 400")))
     assert accuracy(toxicity.score(docs, model), labels, "toxicity", "toxic") > 0.95
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score(odd_docs, model).collect())
-    assert toxicity.score(odd_docs, toxicity.train(docs, labels.limit(0))).count() == odd_docs.count()
-
-
-def test_all_labels_beyond_the_training_bound_set_thresholds(spark):
-    insult = lambda w, rng: [*w, "vile"]
-    docs, labels = labelled(spark, random.Random(8), 600, insult)
-    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 6 == 0, "es").otherwise("en"))
-    # A fifth of 200 labels has no 20 positives in Spanish, the 400 and more others do.
-    assert set(toxicity.train(docs, labels, max_training_docs=200).thresholds) == {None, "en", "es"}
+    judged = toxicity.classify(docs, labels.where("doc_id < 400"), keep_text=False)
+    assert judged.columns == ["doc_id", "lang", "toxicity", "is_toxic"]
+    assert accuracy(judged.withColumn("is_toxic", F.col("is_toxic").cast("int")), labels, "is_toxic", "toxic") > 0.95
+    for table in (odd_docs, odd_docs.limit(0)):
+        assert toxicity.classify(table, labels.limit(0)).count() == table.count()
+
+
+def test_thresholds_of_languages_lean_on_the_general_one(spark):
+    scored = spark.createDataFrame([(i, "es" if i < 4 else "en", (i % 2) * (0.5 if i < 4 else 0.8) + 0.1) for i in range(204)], "doc_id long, lang string, toxicity double")
+    known = scored.select(F.col("doc_id").alias("key"), (F.col("doc_id") % 2).cast("int").alias("label"))
+    counts = toxicity.score_counts(scored.union(scored.where("doc_id < 4")), known)
+    assert {lang: sum(n for n, _ in bins.values()) for lang, bins in counts.items()} == {"es": 4, "en": 200}
+    cuts = toxicity.language_thresholds(counts)
+    own = toxicity.best_threshold(counts["es"], 0.5)
+    assert cuts["es"] == pytest.approx((2 * own + 20 * cuts[None]) / 22)
+    assert toxicity.language_thresholds({}) == {None: 0.5}
 
 
 def test_score_of_a_text_does_not_depend_on_its_neighbours():
