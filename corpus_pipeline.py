@@ -28,8 +28,7 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents below the toxicity threshold of their language."""
-    model = toxicity.train(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return toxicity.score(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
+    return toxicity.classify(docs, read_table(spark, root, "labels")).where(~F.col("is_toxic")).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
