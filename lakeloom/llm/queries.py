@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import archives, byte_bpe, contamination, page_text, quality_model, quality_votes, simhash, surrogates, token_counts, toxicity
+from lakeloom.llm import archives, byte_bpe, contamination, page_text, quality_model, quality_votes, repeats, search, simhash, surrogates, token_counts, toxicity
 from lakeloom.llm.storage import materialize, read_table
 from lakeloom.llm.training import key_remainder
 
@@ -88,3 +88,14 @@ def run_personal_data_surrogates(spark: SparkSession, root: str, key: str = SURR
 def run_byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number and digest of its token ids, and digest of the bytes decoded from them."""
     return byte_bpe.round_trip(read_table(spark, root, "documents"), vocabulary(tokenizer_dir))
+
+
+def run_ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its terms best."""
+    return search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: words, those in passages of 50 words that an earlier document has, and a digest of the rest."""
+    left = repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
