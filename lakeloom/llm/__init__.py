@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents or web pages:
 * ``quality_model``  quality classifier over random-indexing word vectors
 * ``surrogates``     keyed replacements for personal data
 * ``byte_bpe``       byte-level BPE encoding and decoding
+* ``conversations``  cheapest repair of damaged conversations
+* ``search``         ranked lexical search
+* ``repeats``        passages that repeat across documents, found by recompression and removed
 
 ``queries`` applies each of them to the tables of one folder.
 """
