@@ -60,6 +60,11 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     return (span.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
+def micros_of(ts: str | Column) -> Column:
+    """Microseconds since 1970 on the clock of the value."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """(end - start) in hours as a fraction."""
     return micros_between(start, end) / F.lit(float(_MICROS_PER_HOUR))
