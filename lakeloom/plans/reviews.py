@@ -7,7 +7,7 @@ are grouped counts and means over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakeloom import schemas
 from lakeloom.functions import clean_text, day_key, day_start, fixed2, hours_between, month_key, parse_review_time, row_document
@@ -255,17 +255,21 @@ WHERE t IS NOT NULL GROUP BY 1
 """
 
 
+def comment_words() -> Column:
+    """The words of a cleaned, lower-cased comment: runs of letters and apostrophes without edge apostrophes."""
+    lowered = F.lower(clean_text(F.coalesce(F.col("content"), F.lit("-"))))
+    runs = F.regexp_extract_all(lowered, F.lit("[a-z']+"), 0)
+    return F.filter(F.transform(runs, lambda w: F.regexp_replace(w, "^'+|'+$", "")), lambda w: w != "")
+
+
 def top_words(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequent words of cleaned, lower-cased comments; ties by word.
+    """The k most frequent ``comment_words``; ties by word.
 
-    A word is a maximal run of letters and apostrophes with edge apostrophes removed.
     Words are counted with a partially aggregated groupBy, so very common words are
     reduced map-side.
     """
-    lowered = F.lower(clean_text(F.coalesce(F.col("content"), F.lit("-"))))
-    words = reviews.select(F.explode(F.regexp_extract_all(lowered, F.lit("[a-z']+"), 0)).alias("w"))
-    stripped = words.select(F.regexp_replace("w", "^'+|'+$", "").alias("word")).filter(F.col("word") != "")
-    counts = stripped.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    words = reviews.select(F.explode(comment_words()).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k(counts, [F.desc("occurrences"), F.asc("word")], k)
 
 
@@ -281,6 +285,35 @@ SELECT word, count(*) AS occurrences FROM (
 """
 
 
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Per word, the low (score 1 or 2) and the other reviews that contain it, and their shares of all such
+    reviews; words most typical of low reviews first. Reviews without a score are left out."""
+    scored = reviews.where("score is not null").select((F.col("score").isin(1, 2)).alias("low"), F.array_distinct(comment_words()).alias("words"))
+    is_low = F.col("low")
+    counts = scored.select("low", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if(is_low).alias("low_reviews"), F.count_if(~is_low).alias("other_reviews"))
+    total = lambda which: scored.agg(F.count_if(which)).scalar()
+    shares = counts.select("*", share(F.col("low_reviews"), total(is_low)).alias("low_share"),
+                           share(F.col("other_reviews"), total(~is_low)).alias("other_share"))
+    return shares.orderBy(F.desc(F.col("low_share") - F.col("other_share")), "word")
+
+
+def run_reviews_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_words(_reviews(spark, root))
+
+
+REVIEWS_COMPLAINT_WORDS_SQL = f"""
+WITH r AS (SELECT score BETWEEN 1 AND 2 AS low, list_distinct(list_filter(list_transform(
+             regexp_extract_all(lower({_CLEAN_CONTENT_SQL}), '[a-z'']+'), lambda w: regexp_replace(w, '^''+|''+$', '', 'g')),
+             lambda w: w <> '')) AS words
+           FROM app_reviews WHERE score IS NOT NULL),
+     t AS (SELECT count(*) FILTER (WHERE low) AS lows, count(*) FILTER (WHERE NOT low) AS others FROM r)
+SELECT word, low_reviews, other_reviews, low_reviews / nullif(lows, 0) AS low_share, other_reviews / nullif(others, 0) AS other_share
+FROM (SELECT word, count(*) FILTER (WHERE low) AS low_reviews, count(*) FILTER (WHERE NOT low) AS other_reviews
+      FROM (SELECT low, unnest(words) AS word FROM r) w GROUP BY word) c, t
+"""
+
+
 def daily_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Reviews per day of readable time and a HyperLogLog++ estimate of distinct reviewer names."""
     return (

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeloom import schemas
 from lakeloom.functions import day_key, is_blank, month_key, parse_ride_time, path_month, ride_key, to_decimal18, zero_if_missing
 from lakeloom.operators import latest_per_key, mean_of, rank_within, share, split_valid, upsert
-from lakeloom.sources import export, publish_partitions, read_export, write_sorted_partitions
-from lakeloom.sources.readers import load_table, read_ride_export
+from lakeloom.sources import FolderWriter, export, publish_partitions, read_export, write_batches, write_sorted_partitions
+from lakeloom.sources.readers import load_table, read_ride_export, read_written
 from lakeloom.session import fresh_path
 
 RAW_COLUMNS = schemas.BIKE_RIDES.names
@@ -203,47 +203,84 @@ def _fits(c: str):
     return raw.isNull() | F.isnan(raw) | (F.abs(raw) < F.lit(DECIMAL18_LIMIT))
 
 
+def stored_values(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, rejected): rides with measures as decimal(38,18), null or NaN as 0, and the rides with
+    a measure too large for that type, each with its reason. Rides that are repeated stay so."""
+    good, rejected = split_valid(rides, {f"{m}_out_of_range": _fits(m) for m in MEASURES})
+    return good.withColumns({m: zero_if_missing(m) for m in MEASURES}), rejected
+
+
 def ride_records(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejected): one keyed record per ride_id and the rows that cannot be stored.
 
-    The ride_id is the composite of speed, return station and departure. Measures become
-    decimal(38,18), null or NaN as 0. A measure too large for the type rejects its row with
-    a reason while the load goes on. Rows sharing a ride_id keep the latest source_file,
-    then the greater duration, then the greater distance (null lowest).
+    The ride_id is the composite of speed, return station and departure. Values are those of
+    ``stored_values``. Rows sharing a ride_id keep the latest source_file, then the greater
+    duration, then the greater distance (null lowest).
     """
-    good, rejected = split_valid(rides, {f"{m}_out_of_range": _fits(m) for m in MEASURES})
-    def _num(c: str):
-        return F.when(~F.isnan(c), F.col(c))
-
-    keyed = good.select(
-        ride_key("avg_speed_kmh", "return_id", "departure").alias("ride_id"),
-        "departure", "return", "departure_id", "departure_name", "return_id", "return_name",
-        *[zero_if_missing(m).alias(m) for m in MEASURES],
-        "month",
-        F.col("source_file").alias("_src"), _num("duration_sec").alias("_dur"), _num("distance_m").alias("_dist"),
-    )
-    best = latest_per_key(keyed, ["ride_id"], [F.col("_src"), F.col("_dur"), F.col("_dist")])
-    return best.drop("_src", "_dur", "_dist"), rejected
+    present = lambda c: F.when(~F.isnan(c), F.col(c))
+    good, rejected = stored_values(rides.withColumns({"_dur": present("duration_sec"), "_dist": present("distance_m")}))
+    keyed = good.withColumn("ride_id", ride_key("avg_speed_kmh", "return_id", "departure"))
+    best = latest_per_key(keyed.select(*schemas.RIDE_RECORD.names, F.col("source_file").alias("_src"), "_dur", "_dist"),
+                          ["ride_id"], [F.col("_src"), F.col("_dur"), F.col("_dist")])
+    return best.drop("_src", "_dur", "_dist"), rejected.drop("_dur", "_dist")
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def load_raw_records(spark: SparkSession, records: DataFrame, current_path: str | None, out_path: str) -> DataFrame:
-    """Upsert ride records into the keyed raw table at ``current_path`` (None: empty) and write
-    the result to ``out_path``, another folder, whose earlier content it replaces. Rows that
-    cannot be stored were set apart by ``ride_records``. Returns the table read back."""
-    current = spark.read.schema(schemas.RIDE_RECORD).parquet(current_path) if current_path else empty_like(
-        spark, schemas.RIDE_RECORD)
-    table = upsert(current, records, ["ride_id"])
-    table.write.mode("overwrite").parquet(out_path)
+def load_raw_records(spark: SparkSession, rides: DataFrame, current_path: str | None, out_path: str, rejected_path: str) -> DataFrame:
+    """Load rides into the keyed raw table at ``current_path`` (None: empty) and return the result.
+
+    Records go in batches to a writer that stores them, and are then merged by ride_id into
+    ``out_path``, another folder, whose earlier content they replace. Rides that cannot be stored are
+    skipped and written to ``rejected_path`` with their reason.
+    """
+    records, rejected = ride_records(rides)
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    arrived = fresh_path(spark, "rides", "arrived")
+    write_batches(records, lambda part: FolderWriter(arrived, part))
+    new = read_written(spark, arrived, schemas.RIDE_RECORD)
+    current = spark.read.schema(schemas.RIDE_RECORD).parquet(current_path) if current_path else empty_like(spark, schemas.RIDE_RECORD)
+    upsert(current, new, ["ride_id"]).write.mode("overwrite").parquet(out_path)
     return spark.read.schema(schemas.RIDE_RECORD).parquet(out_path)
 
 
 def run_rides_raw_records(spark: SparkSession, root: str) -> DataFrame:
-    records, _ = ride_records(_rides(spark, root))
-    return load_raw_records(spark, records, None, fresh_path(spark, "rides", "raw"))
+    out = fresh_path(spark, "rides", "raw")
+    return load_raw_records(spark, _rides(spark, root), None, f"{out}/records", f"{out}/rejected")
+
+
+def refuse_negative(column: str):
+    """A rule for ``FolderWriter``: rows whose ``column`` is below 0 are refused."""
+    return lambda batch: [(i, f"{column} below 0") for i, v in enumerate(batch.column(column).to_pylist()) if v is not None and v < 0]
+
+
+def load_report(spark: SparkSession, raw: DataFrame, open_writer, refused_path: str) -> DataFrame:
+    """Load every readable ride through the writer that ``open_writer`` gives for a partition, and
+    count per source_file what was read, unreadable, refused and loaded.
+
+    Refused records are stored at ``refused_path`` with their reason, whether they don't fit the
+    table's types or the writer turned them down; the others of their batch are loaded.
+    """
+    records, rejected = stored_values(split_by_month(raw))
+    report = write_batches(records, open_writer, label="source_file")
+    refused = rejected.select("source_file", F.to_json(F.struct(*RIDE_COLUMNS)).alias("record"), "reason").union(
+        report.where("reason is not null").select("label", "rejected_row", "reason"))
+    refused.write.mode("overwrite").parquet(refused_path)
+    kinds = ["unreadable", "refused", "loaded"]
+    parts = [quarantine(raw).select("source_file", F.lit("unreadable").alias("kind"), F.lit(1).alias("n")),
+             spark.read.schema(refused.schema).parquet(refused_path).select("source_file", F.lit("refused"), F.lit(1)),
+             report.where("written is not null").select("label", F.lit("loaded"), "written")]
+    counted = parts[0].union(parts[1]).union(parts[2]).groupBy("source_file").agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in kinds])
+    return counted.select("source_file", sum(F.col(k) for k in kinds).alias("input_rows"), *kinds)
+
+
+def run_rides_load_report(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_path(spark, "rides", "loads")
+    writer = lambda part: FolderWriter(f"{out}/records", part, refuse_negative("distance_m"))
+    return load_report(spark, _raw(spark, root), writer, f"{out}/refused")
 
 
 def _dec_sql(c: str) -> str:
@@ -270,34 +307,44 @@ SELECT ride_id, departure, "return", departure_id, departure_name, return_id, re
 """
 
 
+_TOO_LARGE_SQL = " OR ".join(f"abs({m}) >= 1e20 AND NOT isnan({m})" for m in MEASURES)
+RIDES_LOAD_REPORT_SQL = f"""
+SELECT source_file, count(*) AS input_rows, count(*) FILTER (WHERE kind = 'unreadable') AS unreadable,
+       count(*) FILTER (WHERE kind = 'refused') AS refused, count(*) FILTER (WHERE kind = 'loaded') AS loaded
+FROM (SELECT source_file, CASE WHEN {_parse_sql('departure')} IS NULL THEN 'unreadable'
+                               WHEN {_TOO_LARGE_SQL} OR distance_m < 0 THEN 'refused' ELSE 'loaded' END AS kind FROM bike_rides) k
+GROUP BY source_file
+"""
+
+
 # --- daily and monthly metrics ------------------------------------------------------------
 
-_METRICS = [("avg_distance", "distance_m"), ("avg_duration", "duration_sec"),
+METRICS = [("avg_distance", "distance_m"), ("avg_duration", "duration_sec"),
             ("avg_speed_kmh", "avg_speed_kmh"), ("avg_temp", "air_temperature_c")]
 
 
 def daily_metrics(rides: DataFrame) -> DataFrame:
     """Mean distance, duration, speed and temperature per departure day."""
     means = rides.groupBy(day_key("departure").alias("ride_date")).agg(
-        *[mean_of(src).alias(name) for name, src in _METRICS])
-    return means.select("ride_date", *[F.coalesce(name, F.lit(0.0)).alias(name) for name, _ in _METRICS])
+        *[mean_of(src).alias(name) for name, src in METRICS])
+    return means.select("ride_date", *[F.coalesce(name, F.lit(0.0)).alias(name) for name, _ in METRICS])
 
 
 def monthly_metrics(rides: DataFrame) -> DataFrame:
     """The same means per departure month, over rides (not over daily means)."""
-    means = rides.groupBy("month").agg(*[mean_of(src).alias(name) for name, src in _METRICS])
-    return means.select("month", *[F.coalesce(name, F.lit(0.0)).alias(name) for name, _ in _METRICS])
+    means = rides.groupBy("month").agg(*[mean_of(src).alias(name) for name, src in METRICS])
+    return means.select("month", *[F.coalesce(name, F.lit(0.0)).alias(name) for name, _ in METRICS])
 
 
 def as_keyed(metrics: DataFrame) -> DataFrame:
     """Metric values as stored in the keyed tables: decimal(38,18)."""
     key = metrics.columns[0]
-    return metrics.select(key, *[to_decimal18(name).alias(name) for name, _ in _METRICS])
+    return metrics.select(key, *[to_decimal18(name).alias(name) for name, _ in METRICS])
 
 
 def as_double(keyed: DataFrame) -> DataFrame:
     key = keyed.columns[0]
-    return keyed.select(key, *[F.col(name).cast("double").alias(name) for name, _ in _METRICS])
+    return keyed.select(key, *[F.col(name).cast("double").alias(name) for name, _ in METRICS])
 
 
 def upsert_keyed(spark: SparkSession, current_path: str | None, updates: DataFrame, key: str, schema, out_path: str) -> DataFrame:
@@ -322,7 +369,7 @@ def run_rides_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _means_sql(key: str, alias: str) -> str:
     cols = ", ".join(
-        f"coalesce(avg(CASE WHEN isnan({src}) THEN NULL ELSE {src} END), 0) AS {name}" for name, src in _METRICS)
+        f"coalesce(avg(CASE WHEN isnan({src}) THEN NULL ELSE {src} END), 0) AS {name}" for name, src in METRICS)
     return f"SELECT {key} AS {alias}, {cols} FROM ({_RIDES_SQL}) r GROUP BY 1"
 
 
@@ -352,7 +399,6 @@ def batch_load(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     write_route_files(counts, f"{out_root}/processed")
     publish_route_counts(counts, f"{out_root}/route_counts")
 
-    ride_records(rides)[1].write.mode("overwrite").parquet(f"{out_root}/rejected")
     load_keyed_tables(spark, rides, out_root)
 
     out = None
@@ -381,9 +427,9 @@ def export_tables(spark: SparkSession, tables: dict[str, tuple[str, object]], ou
 
 
 def load_keyed_tables(spark: SparkSession, rides_df: DataFrame, out_root: str) -> None:
-    """Load the raw, daily and monthly keyed tables under ``out_root`` from parsed rides."""
-    records, _ = ride_records(rides_df)
-    load_raw_records(spark, records, None, f"{out_root}/raw")
+    """Load the raw, daily and monthly keyed tables under ``out_root`` from parsed rides. Rides that
+    cannot be stored are in ``rejected`` beside them."""
+    load_raw_records(spark, rides_df, None, f"{out_root}/raw", f"{out_root}/rejected")
     upsert_keyed(spark, None, daily_metrics(rides_df), "ride_date", schemas.DAILY_RIDES, f"{out_root}/daily")
     upsert_keyed(spark, None, monthly_metrics(rides_df), "month", schemas.MONTHLY_RIDES, f"{out_root}/monthly")
 

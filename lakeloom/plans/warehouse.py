@@ -12,7 +12,8 @@ from lakeloom import schemas
 from lakeloom.operators import drop_leading
 from lakeloom.plans import rentals
 from lakeloom.sources import (
-    export, read_csv, read_export, read_json, read_source_table, write_csv, write_jdbc,
+    FolderWriter, export, read_csv, read_export, read_json, read_source_table, write_batches, write_csv,
+    write_jdbc,
 )
 from lakeloom.sources.readers import load_table
 from lakeloom.session import fresh_path
@@ -277,16 +278,38 @@ def load_json_files(
 ) -> DataFrame:
     """Parse JSON files with a declared schema and load them into a relational table.
 
-    ``target`` is ``jdbc:<url>#<table>``, loaded in batches of ``batch_size``, or a lake
-    folder, replaced as a whole. Returns the loaded rows.
+    ``target`` is a table of the catalog or ``jdbc:<url>#<table>``. Rows are sent in batches of
+    ``batch_size``. A catalog table is created on the first load; later loads fill a new folder
+    and then point the table to it, so it changes only once all rows are there. Returns the table.
     """
     rows = read_json(spark, line_paths, schema, array_paths)
     if target.startswith("jdbc:"):
         url, table = target.rsplit("#", 1)
         write_jdbc(rows, url, table, jdbc_properties, batch_size=batch_size, mode="overwrite")
         return spark.read.jdbc(url, table, properties=jdbc_properties or {})
-    rows.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    folder = fresh_path(spark, "tables")
+    write_batches(rows, lambda part: FolderWriter(folder, part), batch_size)
+    if spark.catalog.tableExists(target):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(target)
+    else:
+        spark.catalog.createTable(target, path=folder, source="parquet", schema=schema)
+    return spark.table(target)
+
+
+def json_reports(spark: SparkSession, files: Mapping[str, list[str]], namespace: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Load rental tables from JSON ``files`` (table name to paths) into ``namespace``, run the stored
+    reports on the loaded tables, and export each whole in ``fmt``. Returns (report, row_count)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)} LOCATION '{out_root}/_namespace'")
+    table = {name: load_json_files(spark, paths, [], schemas.RENTAL_TABLES[name][0], f"{quote(namespace)}.{quote(name)}")
+             for name, paths in files.items()}
+    reports = {
+        "customer_activity_by_city": rentals.customer_activity_by_city(table["renter"], table["address"]),
+        "monthly_revenue_by_staff": rentals.monthly_revenue_by_staff(table["payment"]),
+        "renter_lifetime_value": rentals.renter_lifetime_value(table["renter"], table["rental"], table["payment"]),
+    }
+    counts = [_count(export_result(spark, result, f"{out_root}/{name}", fmt), name) for name, result in reports.items()]
+    return _union(counts).withColumnRenamed("table_name", "report")
 
 
 # --- all rental questions on one snapshot -------------------------------------------------

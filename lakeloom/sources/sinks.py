@@ -1,18 +1,21 @@
 """Writers. Those that replace a target overwrite it in place, so a job that fails half-way
-leaves it incomplete; run it again, or write to a new folder and switch readers to it."""
+leaves it incomplete until it is run again. ``versions`` replaces tables that are read meanwhile."""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet as pq
 from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from pyspark.sql import Column, DataFrame, SparkSession, types as T
-
-from lakeloom.session import fresh_path, ship_package
+from lakeloom.session import fresh_path, materialize, ship_package
 from lakeloom.sources.readers import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -55,6 +58,20 @@ def publish_partitions(df: DataFrame, path: str, by: str | Sequence[str], fmt: s
         writer.format(fmt).save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, touched: DataFrame) -> None:
+    """Make ``df`` the content of the partitions named in the one text column of ``touched``; others stay.
+
+    Those without rows in ``df`` end up empty. ``df`` is stored first, so it may come from ``path``.
+    """
+    spark, rows = df.sparkSession, materialize(df, "partitions")
+    publish_partitions(rows, path, by)
+    schema = T.StructType([f for f in df.schema.fields if f.name != by])
+    names = touched.toDF("_part")
+    for row in names.join(rows.select(by).distinct(), F.col("_part").eqNullSafe(F.col(by)), "left_anti").distinct().collect():
+        folder = "__HIVE_DEFAULT_PARTITION__" if row[0] is None else quote(row[0], safe=" -_.")
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{by}={folder}")
+
+
 def replace_all(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Full refresh: the target afterwards holds exactly ``df``. An input without rows leaves
     the target untouched. Returns whether the target was replaced."""
@@ -81,40 +98,44 @@ class BatchWriter(Protocol):
     def close(self) -> None: ...
 
 
-REPORT_SCHEMA = "partition int, written bigint, rejected_row string, reason string"
+REPORT_SCHEMA = "partition int, written bigint, rejected_row string, reason string, label string"
 
 
-def write_batches(df: DataFrame, open_writer: Callable[[int], BatchWriter], batch_size: int = 1000) -> DataFrame:
+def write_batches(df: DataFrame, open_writer: Callable[[int], BatchWriter], batch_size: int = 1000, label: str | None = None) -> DataFrame:
     """Send every row to a caller-supplied writer, one writer per partition, ``batch_size``
     rows per Arrow batch. Rows cross to Python as Arrow batches, never one by one.
 
     The report has one row per partition with the number of rows written, and one row for every
-    refused row, with the row and the reason. Executors write it to the shared folder, so none
-    is left out however many there are. A task that fails is run again from its first row, so
-    the target must accept a row twice, for instance by key.
+    refused row, with the row and the reason. With ``label``, a text column, the numbers are given
+    for each of its values. Executors write the report to the shared folder, so no row is left out
+    however many there are, and a task that is run again counts once. It begins with its first row
+    again, so the target must accept a row twice, for instance by key.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         writer = open_writer(part)
-        written = 0
+        written = Counter() if label else Counter({None: 0})
         try:
             for big in batches:
                 for start in range(0, big.num_rows, batch_size):
                     batch = big.slice(start, batch_size)
+                    labels = batch.column(label).to_pylist() if label else [None] * batch.num_rows
                     refused = list(writer.write(batch) or ())
-                    written += batch.num_rows - len(refused)
+                    written.update(labels)
+                    written.subtract(labels[i] for i, _ in refused)
                     if refused:
                         rows = [str(batch.slice(i, 1).to_pylist()[0]) for i, _ in refused]
-                        yield report([None] * len(rows), rows, [reason for _, reason in refused], part)
+                        yield report([None] * len(rows), rows, [reason for _, reason in refused], [labels[i] for i, _ in refused], part)
         finally:
             writer.close()
-        yield report([written], [None], [None], part)
+        none = [None] * len(written)
+        yield report(list(written.values()), none, none, list(written), part)
 
-    def report(written: list, rows: list, reasons: list, part: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([part] * len(rows), pa.int32()), pa.array(written, pa.int64()), pa.array(rows, pa.string()), pa.array(reasons, pa.string())],
-            ["partition", "written", "rejected_row", "reason"])
+    def report(written: list, rows: list, reasons: list, labels: list, part: int) -> pa.RecordBatch:
+        text = lambda values: pa.array(values, pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([part] * len(rows), pa.int32()), pa.array(written, pa.int64()), text(rows), text(reasons), text(labels)],
+                                          ["partition", "written", "rejected_row", "reason", "label"])
 
     spark = df.sparkSession
     ship_package(spark)
@@ -123,6 +144,34 @@ def write_batches(df: DataFrame, open_writer: Callable[[int], BatchWriter], batc
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
+class FolderWriter:
+    """A ``BatchWriter`` that stores a partition as one Parquet file of a folder in any store that Arrow knows.
+
+    The file is named by the partition, so a task that is run again replaces it. ``refuse`` names
+    the rows of a batch that the target doesn't take, as (row number, reason).
+    """
+
+    def __init__(self, folder: str, partition: int, refuse: Callable[[pa.RecordBatch], Sequence[tuple[int, str]]] | None = None) -> None:
+        if folder.startswith("file:/") and not folder.startswith("file://"):
+            folder = "file://" + folder[len("file:"):]
+        self.store, root = fs.FileSystem.from_uri(folder)
+        self.store.create_dir(root, recursive=True)
+        self.path, self.refuse, self.file = f"{root}/part-{partition:05d}.parquet", refuse, None
+
+    def write(self, batch: pa.RecordBatch) -> Sequence[tuple[int, str]]:
+        if self.file is None:
+            self.file = pq.ParquetWriter(self.path, batch.schema, filesystem=self.store)
+        refused = list(self.refuse(batch)) if self.refuse else []
+        taken = np.ones(batch.num_rows, bool)
+        taken[[i for i, _ in refused]] = False
+        self.file.write_batch(batch.filter(pa.array(taken)))
+        return refused
+
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+
+
 def export(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a result in ``fmt`` ('csv' with header, 'json' lines or 'parquet'), replacing
     earlier output in ``path``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lakeloom import schemas
-from lakeloom.functions import day_key, object_keys, zero_if_missing
+from lakeloom.functions import day_key, object_keys
 from lakeloom.plans import rides
 from lakeloom.streaming.changelog import read_current, write_changes
 from lakeloom.streaming.sources import message_stream, ride_stream
@@ -19,13 +19,19 @@ def _run(writer, checkpoint: str) -> None:
 # --- raw landing with random keys ---------------------------------------------------------
 
 def raw_landing(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Store each readable arriving ride once, keyed by a fresh version-4 UUID. The file
-    sink's commit log keeps a replayed batch from adding records."""
+    """Store each readable arriving ride once, keyed by a fresh version-4 UUID. Rides with a measure
+    that doesn't fit the table go to ``rejected_rides`` with their reason. The file sink's commit
+    log keeps a replayed batch from adding records."""
     parsed = rides.split_by_month(ride_stream(spark, landing, max_files))
-    records = parsed.select(
-        F.expr("uuid()").alias("ride_id"), "departure", "return", "departure_id", "departure_name", "return_id",
-        "return_name", *[zero_if_missing(m).alias(m) for m in rides.MEASURES], "month")
+    records, rejected = rides.stored_values(parsed)
+    records = records.withColumn("ride_id", F.expr("uuid()")).select(*schemas.RIDE_RECORD.names)
     _run(records.writeStream.format("parquet").option("path", table), checkpoint)
+    _run(rejected.writeStream.format("parquet").option("path", rejected_rides(table)), rejected_rides(checkpoint))
+
+
+def rejected_rides(path: str) -> str:
+    """Where the rides lie that ``raw_landing`` could not store in the table at ``path``."""
+    return f"{path}_rejected"
 
 
 def read_raw_landing(spark: SparkSession, table: str) -> DataFrame:

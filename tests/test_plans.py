@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeloom.plans import rentals, reviews, rides
+from lakeloom.plans import capacity, customers, rentals, reviews, rides
 from tests.compare import data_dir
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -11,10 +11,10 @@ BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNe
 WRITERS = {
     "run_reviews_clean", "run_reviews_reload_collection", "run_reviews_load_and_report", "run_rides_route_counts",
     "run_rides_raw_records", "run_rides_daily_metrics", "run_rides_monthly_metrics", "run_rides_batch_load",
-    "run_rides_export_tables",
+    "run_rides_export_tables", "run_rides_load_report", "run_rental_fact_table", "run_renter_account_groups",
 }
 JOBS = [
-    getattr(mod, name) for mod in (rentals, reviews, rides)
+    getattr(mod, name) for mod in (capacity, customers, rentals, reviews, rides)
     for name in sorted(dir(mod)) if name.startswith("run_") and name not in WRITERS
 ]
 

@@ -122,7 +122,7 @@ def test_json_load_replaces_earlier_rows(spark, scratch):
     schema = spark.range(1).schema
     for n, parts in ((100, 4), (50, 2)):
         spark.range(0, n, numPartitions=parts).write.json(f"{scratch}/in{n}")
-        assert warehouse.load_json_files(spark, [f"{scratch}/in{n}"], [], schema, f"{scratch}/table").count() == n
+        assert warehouse.load_json_files(spark, [f"{scratch}/in{n}"], [], schema, "json_rows").count() == n
 
 
 def test_times_and_keys_do_not_depend_on_the_session(spark):

@@ -75,6 +75,10 @@ def test_route_counts_and_raw_landing_count_each_file_once(spark, scratch):
     ride_streams.raw_landing(spark, landing, raw, rckpt)
     ids = [r.ride_id for r in ride_streams.read_raw_landing(spark, raw).collect()]
     assert len(ids) == 2 and len(set(ids)) == 2 and all(len(i) == 36 and i == i.lower() for i in ids)
+    _land_csv(spark, _rides(spark, [("2022-05-03 08:00:00", 1e20), ("2022-05-03 08:00:00", 2.0)]), landing, "2022-07_date.csv", scratch)
+    ride_streams.raw_landing(spark, landing, raw, rckpt)
+    assert ride_streams.read_raw_landing(spark, raw).count() == 3
+    assert [r.reason for r in spark.read.parquet(ride_streams.rejected_rides(raw)).collect()] == ["distance_m_out_of_range"]
 
 
 def _reviews(spark, rows):
