@@ -1,42 +1,5 @@
-"""Connected components of a large graph, by alternating star contractions."""
+"""Connected components, shared with the rest of the library."""
 
-from __future__ import annotations
+from lakeloom.operators.components import connected
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lakeloom.llm.storage import materialize
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and all its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
-
-
-def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """(node, component) for every node of ``edges``; the component is its smallest node.
-
-    Loops and null ends are ignored. Each round is a few hash aggregations and equi-joins,
-    written to the shared folder; the number of rounds grows with the logarithm of the
-    longest chain. An empty input gives an empty table.
-    """
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    edges = materialize(edges, "links")
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "links")
-        # Finished when every node has one parent and no parent has a parent of its own.
-        parents = edges.select(F.col("b").alias("a")).distinct()
-        if edges.join(parents, "a", "left_semi").isEmpty() and \
-                edges.groupBy("a").count().where("count > 1").isEmpty():
-            break
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+__all__ = ["connected"]

@@ -9,10 +9,11 @@ except parts that tags or class names mark as navigation, advertising, comments
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,12 @@ MARKED_NAMES = frozenset("""ad ads advert adverts advertisement advertisements s
     nav navigation navbar menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice gdpr popup modal overlay
     comment comments disqus respond reply replies share sharing social related recommended newsletter subscribe signup login widget
     pagination pager skip toolbar complementary contentinfo""".split())
+#: Words that may stand beside them in one name, as in "site-footer" or "comment-list".
+FRAME_NAMES = frozenset("""area articles bar block bottom box buttons col column container content footer form global group header
+    inner item items left link links list local main media outer page post posts primary right row secondary section site slot
+    stories text thread top unit wrap wrapper""".split())
+#: Parts that stay out even where little other text is left.
+FIRM_TAGS, FIRM_NAMES = MARKED_TAGS - {"form"}, frozenset("comment comments disqus respond reply replies".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Content scores at least this share of the best score, or one standard deviation if that is less.
 SHARE = 0.2
@@ -46,40 +53,92 @@ MARK_WEIGHT, ARTICLE_WEIGHT = 10, 3
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
+#: A marked part is looked into when less than this share of the page's text is outside of such parts.
+LEAST_OUTSIDE = 0.05
+
+
+class Paths:
+    """Tag paths from the root, each with a number; what is known of a path comes from its parent in one step."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parent, self.tag = [0], [""]
+        self.article, self.main = [0], [0]  # the outermost article and main element on the path, or 0
+        self.heading, self.holds_text = [False], [False]
+        self.container = [0]  # the path without the elements that hold text themselves
+
+    def below(self, parent: int, tag: str) -> int:
+        number = self.numbers.get((parent, tag))
+        if number is None:
+            number = self.numbers[parent, tag] = len(self.parent)
+            self.parent.append(parent)
+            self.tag.append(tag)
+            self.article.append(self.article[parent] or (number if tag == "article" else 0))
+            self.main.append(self.main[parent] or (number if tag == "main" else 0))
+            self.heading.append(self.heading[parent] or tag in HEADINGS)
+            self.holds_text.append(self.holds_text[parent] or tag in TEXT)
+            self.container.append(self.container[parent] if self.holds_text[parent] else parent if tag in TEXT else number)
+        return number
+
+    def surroundings(self, container: int) -> int:
+        """The article or main element around a container, or else its parent below the page's body."""
+        parent = self.parent[container]
+        return self.article[container] or self.main[container] or (parent if parent and self.tag[parent] not in ("html", "body") else container)
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int
+    mark: int
     parts: list[str]
     linked: int = 0
 
 
-def _is_marked(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in MARKED_TAGS or (tag == "header" and not inside_article):
-        return True
+def _mark(tag: str, attributes: str, inside_article: bool) -> str:
+    """'firm' or 'soft' for an element that tag or names mark as no part of the article, else ''."""
+    if tag in FIRM_TAGS or (tag == "header" and not inside_article):
+        return "firm"
+    found = "soft" if tag in MARKED_TAGS else ""
     if tag in ("body", "html", "article", "main") or "=" not in attributes:
-        return False
-    words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(MARKED_NAMES)
-
-
-def blocks_of(page: str) -> list[Block]:
-    """Text blocks in page order with the block-level tags around them; marked parts are left out."""
+        return found
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            marking = words & MARKED_NAMES
+            if marking and words <= MARKED_NAMES | FRAME_NAMES:
+                if marking & FIRM_NAMES:
+                    return "firm"
+                found = "soft"
+    return found
+
+
+def blocks_of(page: str) -> tuple[list[Block], Paths, list[tuple[int, str]]]:
+    """Text blocks in page order, their tag paths, and the marked parts as (part around it, kind); part 0 is the page."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open block elements and whether they are marked
+    paths, marks = Paths(), [(0, "")]
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # open block elements with path and mark
+    opened: Counter[str] = Counter()
     links, open_block, at = 0, False, 0
 
     def add(text: str) -> None:
         nonlocal open_block
-        if not text or (stack and stack[-1][1]):
+        if not text:
             return
         if not open_block:
             if text.isspace():
                 return
-            blocks.append(Block(tuple(t for t, _ in stack), []))
+            blocks.append(Block(*stack[-1][1:], []))
             open_block = True
         blocks[-1].parts.append(text)
         blocks[-1].linked += len(text) if links else 0
 
+    def close(tag: str) -> None:
+        while opened[tag]:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            if last == tag:
+                break
+
     for m in _MARKUP.finditer(page):
         add(page[at:m.start()])
         at, closing, tag = m.end(), m[2], (m[3] or "").lower()
@@ -93,66 +152,86 @@ def blocks_of(page: str) -> list[Block]:
             continue
         open_block = False
         if closing:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            close(tag)
         elif tag not in VOID:
-            # A paragraph ends at the next block element, an item at the next item.
-            if stack and (stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-                stack.pop()
-            names = {t for t, _ in stack}
-            marked = bool(stack and stack[-1][1]) or _is_marked(tag, m[4] or "", not names.isdisjoint({"article", "main"}))
-            stack.append((tag, marked))
+            # A paragraph ends at the next block element, an item at the next item, a forgotten menu at the article.
+            if stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                close(stack[-1][0])
+            if tag in ("article", "main"):
+                close("nav")
+            _, path, mark = stack[-1]
+            kind = _mark(tag, m[4] or "", bool(paths.article[path] or paths.main[path]))
+            if kind:
+                marks.append((mark, kind))
+                mark = len(marks) - 1
+            stack.append((tag, paths.below(path, tag), mark))
+            opened[tag] += 1
     add(page[at:])
-    return blocks
-
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    return path[:next((k for k, tag in enumerate(path) if tag in TEXT), len(path))]
+    return blocks, paths, marks
 
 
-def _scores(blocks: list[tuple[Block, str]]) -> list[float]:
+def _unmarked(blocks: list[tuple[Block, str]], marks: list[tuple[int, str]]) -> list[tuple[Block, str]]:
+    """Blocks outside of marked parts. A soft mark around nearly the whole page is ignored, and the parts in it count."""
+    own = [0] * len(marks)
+    for block, text in blocks:
+        own[block.mark] += max(0, len(text) - block.linked)
+    whole, inner = own.copy(), defaultdict(list)
+    for mark in range(len(marks) - 1, 0, -1):  # a part comes after the one around it
+        whole[marks[mark][0]] += whole[mark]
+        inner[marks[mark][0]].append(mark)
+    taken, outside = {0}, own[0]
+    heap = [(-whole[m], m) for m in inner[0] if marks[m][1] == "soft"]
+    heapq.heapify(heap)
+    while heap and outside < LEAST_OUTSIDE * whole[0]:
+        _, mark = heapq.heappop(heap)
+        taken.add(mark)
+        outside += own[mark]
+        for m in inner[mark]:
+            if marks[m][1] == "soft":
+                heapq.heappush(heap, (-whole[m], m))
+    return [(block, text) for block, text in blocks if block.mark in taken]
+
+
+def _scores(blocks: list[tuple[Block, str]], paths: Paths) -> list[float]:
     """Score of each block: its path's weight per block, fused with the same smoothed in page order."""
-    weights: dict[tuple[str, ...], list[float]] = defaultdict(list)
+    weights: dict[int, list[float]] = defaultdict(list)
     for block, text in blocks:
         weight = max(0, len(text) - block.linked) + MARK_WEIGHT * len(_PUNCTUATION.findall(text)) + 1
-        weights[block.path].append(weight if {"article", "main"}.isdisjoint(block.path) else weight * ARTICLE_WEIGHT)
+        weights[block.path].append(weight * ARTICLE_WEIGHT if paths.article[block.path] or paths.main[block.path] else weight)
     means = {path: sum(found) / len(found) for path, found in weights.items()}
     ratios = [means[block.path] for block, _ in blocks]
     padded = [ratios[0], *ratios, ratios[-1]]
     return [math.sqrt(x * (before + 2 * x + after) / 4) for before, x, after in zip(padded, ratios, padded[2:])]
 
 
-def _surroundings(container: tuple[str, ...]) -> tuple[str, ...]:
-    """The article or main element around a container, or else its parent below the page's body."""
-    for tag in ("article", "main"):
-        if tag in container:
-            return container[:container.index(tag) + 1]
-    return container[:-1] if container[:-1] and container[-2] not in ("html", "body") else container
-
-
 def main_text(page: str | None) -> str:
     """The text blocks of a page's content, white space folded, joined by empty lines."""
-    blocks = [(b, " ".join(html.unescape("".join(b.parts)).split())) for b in blocks_of(page or "")]
-    blocks = [(b, text) for b, text in blocks if text]
-    if not blocks:
+    blocks, paths, marks = blocks_of(page or "")
+    named = [(b, " ".join(html.unescape("".join(b.parts)).split())) for b in blocks]
+    kept = _unmarked([(b, text) for b, text in named if text], marks)
+    if not kept:
         return ""
-    scores = _scores(blocks)
+    scores = _scores(kept, paths)
     mean = sum(scores) / len(scores)
     cut = min(SHARE * max(scores), math.sqrt(sum((x - mean) ** 2 for x in scores) / len(scores)))
-    content = {_container(block.path) for (block, _), score in zip(blocks, scores) if score >= cut}
-    articles = {around for c in content if (around := _surroundings(c)) and around[-1] in ("article", "main")}
-    parents = {_surroundings(c) for c in content} - articles
-    enclosing = {c[:k] for c in content for k in range(len(c))}
+    content = {paths.container[block.path] for (block, _), score in zip(kept, scores) if score >= cut}
+    around = {paths.surroundings(c) for c in content}
+    articles = {a for a in around if paths.tag[a] in ("article", "main")}
+    parents, enclosing = around - articles, set()
+    for c in content:
+        while c and (c := paths.parent[c]) not in enclosing:
+            enclosing.add(c)
+    in_article = [False] * len(paths.parent)
+    for path in range(1, len(in_article)):
+        in_article[path] = path in articles or in_article[paths.parent[path]]
 
     def is_kept(block: Block, text: str) -> bool:
-        own = _container(block.path)
-        if own in content or any(own[:k] in articles for k in range(1, len(own) + 1)):
+        own = paths.container[block.path]
+        if own in content or in_article[own]:
             return True
-        return 2 * block.linked <= len(text) and (own in parents or (own in enclosing and not HEADINGS.isdisjoint(block.path)))
+        return 2 * block.linked <= len(text) and (own in parents or (own in enclosing and paths.heading[block.path]))
 
-    return "\n\n".join(text for block, text in blocks if is_kept(block, text))
+    return "\n\n".join(text for block, text in kept if is_kept(block, text))
 
 
 def extract_text(pages: DataFrame, source: str = "html", output: str = "text") -> DataFrame:

@@ -9,18 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.session import fresh_path
+from lakeloom.session import materialize
 
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    This cuts the lineage: later steps read files every executor can reach, so a lost
-    executor costs no recomputation of earlier steps.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["bind", "materialize", "pieces", "read_table", "utf8"]
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

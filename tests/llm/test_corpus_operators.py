@@ -4,6 +4,7 @@ import os
 import random
 import re
 import struct
+import time
 import zipfile
 from collections import Counter
 
@@ -63,6 +64,7 @@ def test_main_text_of_pages(spark):
     assert page_text.main_text(page) == "Title & more\n\nFirst bold text, long enough.\n\nOf."
     rows = page_text.extract_text(spark.createDataFrame([(1, page, "x"), (2, None, "x"), (3, "", "x"), (4, "plain", "x")], "id int, html string, text string"))
     assert {r.id: r.text[:5] for r in rows.collect()} == {1: "Title", 2: "", 3: "", 4: "plain"}
+    assert page_text.extract_text(rows.limit(0)).count() == 0
 
 
 def test_main_text_of_nested_and_split_articles():
@@ -78,6 +80,27 @@ def test_main_text_of_nested_and_split_articles():
         assert page_text.main_text(page) == "\n\n".join(expected)
 
 
+def test_articles_in_marked_or_unclosed_parts():
+    long = "<p>A sentence of the article, long enough to count as content.</p>" * 4
+    told = "\n\n".join([long[3:long.index("</p>")]] * 4)
+    menu, comments = "<nav><a href=/>Home</a> <a href=/b>More</a></nav>", "<div class='comment-list'><article><p>I don't agree, not at all.</p></article></div>"
+    for page in (f"<form action=/>{menu}<article>{long}</article><footer>End of the page.</footer></form>",
+                 f"<div class='site has-sidebar'>{menu}<div>{long}</div></div>", f"<div class='menu-fixed'>{long}</div>",
+                 f"<nav><a href=/>Home</a><ul><li>Menu<article>{long}</article>",
+                 f"<div class=widget><div class='page menu'><section>{long}</section></div>{comments}</div>",
+                 f"<article>{long}{comments}</article><div class='site-footer'>End of the page.</div>"):
+        assert page_text.main_text(page) == told
+    assert page_text.main_text(f"<article>{long}<section id='related-work'><p>Others wrote on this before.</p></section></article>") == told + "\n\nOthers wrote on this before."
+    assert page_text.main_text(f"{menu}{comments}<footer>End of the page, all rights reserved.</footer>") == ""
+
+
+def test_unclosed_elements_take_linear_time():
+    for part in ("<div>word. ", "<div class=ad>word. ", "<form>word. ", "</section><b><div>x"):
+        start = time.process_time()
+        page_text.main_text(part * 20000)
+        assert time.process_time() - start < 4
+
+
 def test_vote_measures_equal_brute_force(spark, odd_docs):
     rng = random.Random(2)
     texts = [" ".join(words(rng, rng.randrange(1, 60), 5)).replace("w3", "#\nw3 |") for _ in range(60)]
