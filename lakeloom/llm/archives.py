@@ -16,6 +16,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -80,6 +81,11 @@ def zip_members(file: pa.NativeFile, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+def page_uri(url: str | None) -> str:
+    """A URL as one word of ASCII text: what no URI may hold, such as spaces, line breaks and braces, is percent-encoded."""
+    return quote(url or "", safe=":/?#[]@!$&'()*+,;=%")
+
+
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header with the payload's length, not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -88,7 +94,7 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{RECORD_ID}{'' if page_id is None else page_id}>",
         "WARC-Date": date,
-        "WARC-Target-URI": " ".join((url or "").split()),
+        "WARC-Target-URI": page_uri(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -115,7 +121,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     shared = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
         F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("kept"), F.col("kept")))
+    # Payloads are dealt by page, since very many pages may share one digest.
+    revisits = rows.select("page_id", "digest").join(shared, "digest").where("page_id != kept").select("page_id", "digest", F.col("kept").alias("refers_to")).distinct()
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -130,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
                         record = packer.compress(record) + packer.flush()
                         data.write(record)
                         place = {"url": row["url"], "digest": f"sha1:{row['digest']}", "filename": DATA, "offset": at, "length": len(record)}
-                        index.append(f"{' '.join((row['url'] or '-').split())} {date} {json.dumps(place)}\n")
+                        index.append(f"{page_uri(row['url']) or '-'} {date} {json.dumps(place)}\n")
                         at += len(record)
             archive.writestr(INDEX, "".join(sorted(index)))
         yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"], "records": [len(index)]})
@@ -151,7 +159,7 @@ def list_records(archives: DataFrame) -> DataFrame:
                     members = zip_members(file, file.size())
                     start, length = members[INDEX]
                     file.seek(start)
-                    places = [json.loads(line[line.index(b" {"):]) for line in file.read(length).splitlines()]
+                    places = [json.loads(line.split(b" ", 2)[2]) for line in file.read(length).split(b"\n") if line]
                 places.sort(key=lambda p: p["offset"])
                 yield pa.RecordBatch.from_pydict({
                     "archive": pa.array([path] * len(places), pa.string()),

@@ -18,6 +18,10 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start:int,stop:int>>"
 ADDED = ["n_words", "hit_spans", "item_ids"]
+#: Words whose windows are looked up together.
+PART = 64
+#: Tasks that share the copies of one text.
+SALTS = 16
 
 
 def _words(text: str) -> Column:
@@ -75,16 +79,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
     """``docs`` with ``n_words``, ``hit_spans`` (spans of words inside benchmark windows, merged)
     and ``item_ids`` (sorted texts of the ids of the items whose windows occur).
 
-    These columns are replaced if present. Null and blank texts have no words and no hits, and
+    These columns are replaced if present, and ``_text``, ``_salt`` and ``_row`` are dropped. Null and blank texts have no words and no hits, and
     an empty benchmark gives no hits. The n-grams are broadcast up to ``max_broadcast`` of them;
     more are joined by shuffling, with the same result.
     """
     grams, sizes = benchmark_grams(benchmark, n)
-    docs = docs.drop(*ADDED, "_text")
+    docs = docs.drop(*ADDED, "_text", "_salt", "_row")
     digest = F.md5(F.coalesce(F.col(text), F.lit("")))
+    # Windows carry the words around them, so a long text is cut into parts that overlap by a window.
+    parts = bind(_words(text), lambda words: F.when(F.size(words) > 0, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 1, F.lit(PART)),
+        lambda i: F.transform(F.sequence(i, F.least(i + PART + n - 2, F.size(words) - 1)), lambda j: F.get(words, j)))))
+    words = docs.select(digest.alias("_text"), F.posexplode(parts).alias("part", "words"))
     # One list holds the windows of all sizes; ``skip`` is where those of a size begin.
-    words = docs.select(digest.alias("_text"), _words(text).alias("words"))
-    windows = words.select("_text", "words", F.posexplode(bind(_hashes(F.col("words")), lambda h: F.concat(
+    windows = words.select("_text", "part", "words", F.posexplode(bind(_hashes(F.col("words")), lambda h: F.concat(
         F.array().cast("array<bigint>"), *[_window_hashes(h, size) for size in sizes]))).alias("at", "hash"))
     skip, past = F.lit(0), F.lit(0)
     for size in sizes:
@@ -93,12 +101,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
     table = F.broadcast(grams) if grams.count() <= max_broadcast else grams
     start = F.col("at") - skip
     hits = windows.join(table, "hash").where((start >= 0) & (_gram(F.col("words"), start, F.col("size")) == F.col("gram")))
+    start = start + F.col("part") * PART
     hits = hits.select("_text", F.struct(start.alias("start"), (start + F.col("size")).alias("stop")).alias("span"), "items")
     found = hits.groupBy("_text").agg(F.array_sort(F.collect_set("span")).alias("spans"), F.collect_set("items").alias("items"))
     found = found.select("_text", _union(F.col("spans")).alias("hit_spans"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("item_ids"))
+    # A text may have very many copies: they are dealt over several tasks, each with what was found in the text.
+    found = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Words are counted before the join, so a caller that drops the text moves none of it.
-    counted = docs.withColumns({"_text": digest, "n_words": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint")})
-    return counted.join(found, "_text", "left").withColumns({
+    count = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint")
+    row = F.monotonically_increasing_id()
+    counted = docs.withColumns({"n_words": count, "_row": row}).withColumns({
+        # Texts without words match nothing, so each gets a key of its own.
+        "_text": F.when(F.col("n_words") > 0, digest).otherwise(F.col("_row").cast("string")), "_salt": F.pmod("_row", F.lit(SALTS)).cast("int")})
+    return counted.join(found, ["_text", "_salt"], "left").withColumns({
         "hit_spans": F.coalesce("hit_spans", F.array().cast(_SPANS)),
         "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
     }).select(*docs.columns, *ADDED)

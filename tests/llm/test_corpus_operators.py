@@ -170,12 +170,14 @@ def test_components_of_a_chain(spark):
 def test_archives_round_trip(spark, scratch):
     big = "<p>" + "é" * 1000
     pages = spark.createDataFrame([(1, "http://a/", big), (2, None, big), (3, "http://c/\r\nX: y", big), (4, "u", "short"), (5, "u", "short"),
-                                   (6, "u", None), (None, "u", "x")], "page_id long, url string, html string").repartition(2)
+                                   (6, "u", None), (None, "u", "x"), (7, 'http://a/ {x} "\n\u2028{é%20', "x")], "page_id long, url string, html string").repartition(2)
     written = archives.write_archives(pages, folder=scratch + "/archives")
     rows = {r.page_id: r for r in archives.read_records(archives.list_records(written)).collect()}
     assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in rows.items()} == {
         1: ("revisit", 3, 2003), 2: ("revisit", 3, 2003), 3: ("response", None, 2003), 4: ("response", None, 5), 5: ("response", None, 5),
-        6: ("response", None, 0), None: ("response", None, 1)}
+        6: ("response", None, 0), None: ("response", None, 1), 7: ("response", None, 1)}
+    assert (rows[3].url, rows[7].url) == ("http://c/%0D%0AX:%20y", "http://a/%20%7Bx%7D%20%22%0A%E2%80%A8%7B%C3%A9%20")
+    assert archives.read_records(archives.list_records(archives.write_archives(pages.limit(0)))).count() == 0
     assert bytes(rows[3].payload).decode() == big
     path = written.first().archive.removeprefix("file://")
     with zipfile.ZipFile(path) as packed:  # another reader agrees on where the members are
@@ -226,6 +228,16 @@ def test_benchmark_passages_equal_brute_force(spark, odd_docs):
     assert contamination.find_passages(docs, benchmark.limit(0)).where(F.size("hit_spans") > 0).count() == 0
 
 
+def test_passages_of_long_and_copied_texts(spark):
+    rng = random.Random(6)
+    item = " ".join(words(rng, 14))
+    texts = [" ".join(words(rng, 60 + i)) + " " + item + " " + " ".join(words(rng, 5000)) for i in range(0, 20, 5)]
+    rows = [(i, texts[i % 4]) for i in range(100)] + [(1000 + i, None if i % 2 else " .. ") for i in range(100)]
+    found = contamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_words, tuple(map(tuple, r.hit_spans))) for r in found.collect()} == {
+        (i, 5074 + i % 4 * 5, ((60 + i % 4 * 5, 74 + i % 4 * 5),)) if i < 1000 else (i, 0, ()) for i, _ in rows}
+
+
 def test_surrogates_keep_kind_format_and_identity(spark, odd_docs):
     # All personal data here is made up for the test.
     docs = spark.createDataFrame([(1, "Mail Bob.smith@mail.example.com, call +1 (017) 555-7713."), (2, "bob.smith@mail.example.com or 10.1.2.3"),
