@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from lakeloom.llm.storage import materialize, read_table
 from lakeloom.llm.training import key_remainder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Key of the surrogates where a caller gives none; set a secret one for data that is shared.
-SURROGATE_KEY = "lakeloom"
+#: Setting of the session that holds the secret key of the surrogates.
+SURROGATE_KEY = "spark.lakeloom.surrogateKey"
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:
@@ -21,6 +22,11 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one every run draws its own, which nobody can guess later."""
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+
+
 def run_section_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: tokens of the whole text, and of each line with its byte range."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -80,9 +86,9 @@ def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
 
 
-def run_personal_data_surrogates(spark: SparkSession, root: str, key: str = SURROGATE_KEY) -> DataFrame:
+def run_personal_data_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Per document: the text with personal data replaced, and the number of replacements."""
-    return surrogates.replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
+    return surrogates.replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key or surrogate_key(spark))
 
 
 def run_byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyed surrogates for personal data in texts.
 
-Emails, phone numbers, card numbers, network addresses, secrets and names after a title are
-replaced by values of the same kind and format. A surrogate depends only on the key and the
+Emails, phone, card, account and social security numbers, network addresses, secrets and names
+after a title are replaced by values of the same kind and format. A surrogate depends only on the key and the
 entity, so an entity has the same one wherever it occurs and however it is spelled. Given names
 and surnames have surrogates of their own, and where a text has a name after a title, its words
 are replaced in the rest of that text too. Numbers are replaced by a keyed
@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.storage import bind
+from lakeloom.llm.storage import bind, materialize
 
 #: Titles that tell the gender of the name after them.
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 MEN = "Mr|Herr|Señor|Monsieur|Господин"
+TITLES = f"{WOMEN}|{MEN}|Dr|Prof"
 #: Endings of given names for surrogates, by gender and script; 16 each, one per hexadecimal digit.
 GIVEN = {
     ("women", "latin"): "Ada Bea Cora Dora Edna Flora Greta Hanna Ida Jana Karla Lena Mona Nora Olga Paula",
@@ -26,38 +27,45 @@ GIVEN = {
     ("women", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Раиса Софья Юлия",
     ("men", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Максим Никита Олег Павел Роман Юрий",
 }
+#: Letters of a name before its ending; 12 allow for some 10^12 given names of each gender.
+NAME_LETTERS, LONGEST_NAME = 12, 32
 #: Country codes of one and two digits; all others have three.
 COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 #: A digit of a phone number with the separators before it.
 _DIGIT = r"(?:\)?[ ./-]?\(?\d)"
 #: Numbers of countries with one length end there; others have 8 to 15 digits in groups of any size.
 PHONE = rf"(?<![\d+])\+(?:(?:[17]|44){_DIGIT}{{10}}|3[134]{_DIGIT}{{9}}|\d{_DIGIT}{{7,14}})(?!\d)"
+HEX = "[0-9a-fA-F]{1,4}"
 #: One pattern per kind. No pattern can begin inside a longer run of its own characters.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?i:(?<=\b(?:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?))[A-Za-z0-9+/_-]{16,}",
     "phone": PHONE,
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
+    "national": r"(?<![\d+.-])(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\d{3}-\d{2}-\d{4})(?![\d-]|\.\d)",
+    "address6": rf"(?<![\w:])(?=[a-fA-F:]*\d){HEX}(?:(?::{HEX}){{7}}|(?::{HEX}){{0,5}}:(?::{HEX}){{1,6}})(?![\w:])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d{1,2})\.){3}(?:25[0-5]|2[0-4]\d|1?\d{1,2})(?!\.?\d)",
-    "name": rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 #: Group 1 holds a secret: secrets can have the form of other kinds, all others tell their kind by form.
 ANY = "|".join(f"({pattern})" if kind == "secret" else pattern for kind, pattern in KINDS.items())
 KEYWORD = r"(?i:token|secret|password|api_?key)"
 #: A cheap first look: texts without any of these have no entity.
-HINT = rf"[@0-9]|{KEYWORD}|{WOMEN}|{MEN}"
+HINT = rf"[@0-9]|{KEYWORD}|{TITLES}"
 
 
 def kind_of(entity: Column) -> Column:
     """Kind of a detected entity that is neither secret nor part of a name, from its form."""
     return (F.when(entity.contains("@"), "email").when(entity.startswith("+"), "phone")
-            .when(entity.rlike(rf"^(?:{KINDS['address']})$"), "address").when(entity.rlike(r"^[\d -]{16,19}$"), "card")
-            .when(entity.rlike(rf"^(?:{WOMEN}|{MEN})\.? "), "name").otherwise("mention"))
+            .when(entity.rlike(rf"^(?:{KINDS['address']})$"), "address").when(entity.contains(":"), "address6")
+            .when(entity.rlike(r"^(?:[A-Z]{2}\d{2}|[\d(][\d(). -]{9,18}$)"), "card")
+            .when(entity.rlike(rf"^(?:{TITLES})\.? "), "name").otherwise("mention"))
 
 
 def canonical(entity: Column, kind: Column) -> Column:
     """What spellings of one entity share: case of emails, separators of numbers."""
-    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).otherwise(entity))
+    return (F.when(kind.isin("email", "address6"), F.lower(entity)).when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).otherwise(entity))
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -111,14 +119,14 @@ def _letters(digest: Column, start: int, n: int) -> Column:
     return F.concat(*[F.translate(F.substring(digest, start + i, 1), "0123456789abcdef", "aeiouaeiouaeioua" if i % 2 else "bcdfghjklmnprstv") for i in range(n)])
 
 
-def _name(kind: Column, woman: Column, word: Column, digest: Column) -> Column:
+def _name(kind: Column, woman: Column, word: Column, digest: Column, letters: int) -> Column:
     """A given name or surname; gender follows the title, script the word's letters."""
     cyrillic, place = word.rlike(r"\p{IsCyrillic}"), F.conv(F.substring(digest, 1, 1), 16, 10).cast("int")
     pick = lambda who, script: F.get(F.split(F.lit(GIVEN[who, script].lower()), " "), place)
     script = lambda latin: F.when(cyrillic, F.translate(latin, "aeioubcdfghjklmnprstv", "аеиоубцдфгхжклмнпрств")).otherwise(latin)
-    given = F.concat(script(_letters(digest, 2, 10)), F.when(cyrillic, F.when(woman, pick("women", "cyrillic")).otherwise(pick("men", "cyrillic"))).otherwise(
+    given = F.concat(script(_letters(digest, 2, letters)), F.when(cyrillic, F.when(woman, pick("women", "cyrillic")).otherwise(pick("men", "cyrillic"))).otherwise(
         F.when(woman, pick("women", "latin")).otherwise(pick("men", "latin"))))
-    family = F.concat(script(_letters(digest, 2, 12)), F.when(~cyrillic, "").when(woman, "ова").otherwise("ов"))
+    family = F.concat(script(_letters(digest, 2, letters + 2)), F.when(~cyrillic, "").when(woman, "ова").otherwise("ов"))
     return F.initcap(F.when(kind == "given", given).otherwise(family))
 
 
@@ -132,17 +140,23 @@ def _secret(entity: Column, digest: Column) -> Column:
     return F.when(entity.rlike("^[0-9a-f]+$"), hexed).when(entity.rlike("^[0-9A-F]+$"), F.upper(hexed)).otherwise(classed)
 
 
-def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None, woman: Column | None = None) -> Column:
+def _hexadecimal(entity: Column, digest: Column) -> Column:
+    """The entity with other hexadecimal digits."""
+    return F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c == ":", c).otherwise(F.substring(digest, i + 1, F.lit(1)))), "")
+
+
+def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None, woman: Column | None = None,
+              letters: int = NAME_LETTERS) -> Column:
     """The keyed replacement of a detected entity, whose form tells the kind if none is given.
 
     Names are replaced word by word, as ``given`` or ``family``; ``woman`` tells their gender.
-    ``retries`` numbers further attempts by canonical form.
+    ``retries`` numbers further attempts by canonical form, and ``letters`` is the length of names.
     """
     def made(x: Column) -> Column:
         domain = F.lower(F.substring_index(x.entity, "@", -1))
         email = F.concat(_letters(x.digest, 1, 20), F.lit("@"), bind(_digest(key, domain), lambda d: _letters(d, 1, 8)), F.lit("."), F.substring_index(domain, ".", -1))
-        return (F.when(x.kind == "email", email).when(x.kind == "address", _address(key, x.entity)).when(x.kind.isin("phone", "card"), _digits(key, x.entity))
-                .when(x.kind.isin("given", "family"), _name(x.kind, F.lit(False) if woman is None else woman, x.entity, x.digest)).otherwise(_secret(x.entity, x.digest)))
+        return (F.when(x.kind == "email", email).when(x.kind == "address", _address(key, x.entity)).when(x.kind == "address6", _hexadecimal(x.entity, x.digest)).when(x.kind.isin("phone", "card"), _digits(key, x.entity))
+                .when(x.kind.isin("given", "family"), _name(x.kind, F.lit(False) if woman is None else woman, x.entity, x.digest, letters)).otherwise(_secret(x.entity, x.digest)))
 
     def drawn(x: Column) -> Column:
         attempt = F.lit("0")
@@ -157,7 +171,7 @@ def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, k
 
 def _name_parts(entity: Column) -> Column:
     """The words of a name after a title: a surname, or a given name and a surname."""
-    words = F.split(F.regexp_replace(entity, rf"^(?:{WOMEN}|{MEN})\.? ", ""), " ")
+    words = F.split(F.regexp_replace(entity, rf"^(?:{TITLES})\.? ", ""), " ")
     woman = entity.rlike(rf"^(?:{WOMEN})\b")
     return bind(words, lambda found: F.transform(found, lambda word, i: F.struct(
         word.alias("entity"), F.when(i + 1 < F.size(found), "given").otherwise("family").alias("kind"), woman.alias("woman"))))
@@ -166,9 +180,10 @@ def _name_parts(entity: Column) -> Column:
 def _people(text: Column) -> Column:
     """Words of the names after titles in a text, without those it also has in lower case."""
     names = F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0))
-    is_common = lambda word: F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})")))
-    return F.when(text.rlike(KINDS["name"]), F.filter(F.array_distinct(F.flatten(F.transform(names, _name_parts))), lambda x: ~is_common(x.entity))).otherwise(
-        F.array().cast(PARTS))
+    small = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{Ll}+(?!\p{L})"), F.lit(0))
+    uncommon = lambda found: bind(F.array_intersect(F.transform(found, lambda x: F.lower(x.entity)), small), lambda common: (
+        F.filter(found, lambda x: ~F.array_contains(common, F.lower(x.entity)))))
+    return F.when(text.rlike(KINDS["name"]), bind(F.array_distinct(F.flatten(F.transform(names, _name_parts))), uncommon)).otherwise(F.array().cast(PARTS))
 
 
 PARTS = "array<struct<entity:string,kind:string,woman:boolean>>"
@@ -182,7 +197,7 @@ def _found(text: Column) -> Column:
         def parts(entity: Column, secret: Column) -> Column:
             kind = F.when(secret != "", "secret").otherwise(kind_of(entity))
             return bind(kind, lambda k: F.struct(
-                F.when(k == "name", F.regexp_extract(entity, rf"^(?:{WOMEN}|{MEN})\.? ", 0)).otherwise("").alias("title"),
+                F.when(k == "name", F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0)).otherwise("").alias("title"),
                 F.when(k == "name", _name_parts(entity)).when(k == "mention", F.slice(F.filter(x.people, lambda p: p.entity == entity), 1, 1))
                 .otherwise(F.array(F.struct(entity.alias("entity"), k.alias("kind"), F.lit(False).alias("woman")))).alias("parts")))
 
@@ -193,32 +208,37 @@ def _found(text: Column) -> Column:
     return bind(bind(_people(text), lambda people: F.struct(people.alias("people"), pattern(people).alias("pattern"))), matched)
 
 
-def colliding(docs: DataFrame, key: str, text: str, retries: dict[str, int], limit: int) -> list[str]:
-    """Canonical forms, all but the first of each group, whose surrogates are equal."""
-    entity, kind, value = F.col("entity"), F.col("kind"), F.col(text)
+def distinct_entities(docs: DataFrame, text: str) -> DataFrame:
+    """(entity, kind, woman) of all entities of ``docs`` whose surrogates could collide."""
+    value = F.col(text)
     found = docs.where(value.rlike(HINT)).select(F.explode(F.flatten(F.transform(_found(value).entities, lambda x: x.parts))).alias("part"))
-    kinds = found.select("part.*").where(kind.isin("email", "given", "family", "secret")).distinct()
-    made = kinds.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind, F.col("woman")), lambda new: canonical(new, kind)).alias("new"))
+    return found.select("part.*").where(F.col("kind").isin("email", "given", "family", "secret", "address6")).distinct()
+
+
+def colliding(entities: DataFrame, key: str, retries: dict[str, int], letters: int, limit: int) -> list[str]:
+    """Canonical forms, all but the first of each group, whose surrogates are equal; at most ``limit`` + 1."""
+    entity, kind = F.col("entity"), F.col("kind")
+    made = entities.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind, F.col("woman"), letters), lambda new: canonical(new, kind)).alias("new"))
     first = made.groupBy("new").agg(F.min("form").alias("first"), F.max("form").alias("last")).where("first < last")
-    rows = made.join(first, "new").where("form > first").select("form").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} surrogates collide; choose another key")
-    return [r.form for r in rows]
+    return [r.form for r in made.join(first, "new").where("form > first").select("form").distinct().limit(limit + 1).collect()]
 
 
-def replace_personal_data(docs: DataFrame, key: str, text: str = "text", max_retries: int = 100) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text: str = "text", max_retries: int = 100, letters: int = NAME_LETTERS) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of entities.
 
     ``n_replaced`` is replaced if present. Texts without personal data stay as they are; a
     null text stays null with 0 entities. Distinct entities keep distinct surrogates: those
-    that collide are drawn again, until none do. Collisions are a matter of chance in a space of
-    at least 10^13 values; more than ``max_retries`` of them end the job with an error.
+    that collide are drawn again, until none do. If more than ``max_retries`` do, all names get
+    longer, which makes thousands of times as many.
     """
-    retries: dict[str, int] = {}
-    while forms := colliding(docs, key, text, retries, max_retries):
-        retries |= {form: retries.get(form, 0) + 1 for form in forms}
+    entities, retries = materialize(distinct_entities(docs, text), "entities"), {}
+    while forms := colliding(entities, key, retries, letters, max_retries):
+        if len(retries | dict.fromkeys(forms)) > max_retries and letters < LONGEST_NAME:
+            letters, retries = letters + 4, {}
+        else:
+            retries |= {form: retries.get(form, 0) + 1 for form in forms}
     value = F.col(text)
-    replaced = lambda x: F.concat(x.title, F.array_join(F.transform(x.parts, lambda p: surrogate(p.entity, key, retries, p.kind, p.woman)), " "))
+    replaced = lambda x: F.concat(x.title, F.array_join(F.transform(x.parts, lambda p: surrogate(p.entity, key, retries, p.kind, p.woman, letters)), " "))
     # What lies between the entities, and the entities' surrogates, in turn.
     new = bind(_found(value), lambda found: F.struct(F.size(found.entities).alias("n"), F.array_join(F.zip_with(
         F.split(value, found.pattern, -1), F.transform(found.entities, replaced), lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit("")))), "").alias("text")))

@@ -280,6 +280,26 @@ def test_secrets_in_the_form_of_numbers(spark):
     assert re.fullmatch(r"secret: \d{4}-\d{4}-\d{4}-\d{4}", got[3].text) and got[3].text != texts[3]
 
 
+def test_more_kinds_of_personal_data(spark):
+    # All personal data here is made up for the test.
+    found = {"Call (212) 555-0199 now": r"Call \(\d{3}\) \d{3}-\d{4} now", "Call 017-555-7713.": r"Call \d{3}-\d{3}-\d{4}\.", "SSN 123-45-6789": r"SSN \d{3}-\d\d-\d{4}",
+             "IBAN DE89 3704 0044 0532 0130 00, paid": r"IBAN DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d, paid", "from 2001:db8::8a2e:370:7334 on": r"from [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4} on",
+             "Dr. Jane Doe came": r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+ came"}
+    plain = ["At 12:30:45, std::min of 3.14159 and 1-2-3; 2024-05-01 and 555-0199. Version 10.2.", "ISBN 978-3-16-148410-0, AB12, page 100-200, 1.000.000,00"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*found, *plain])], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for i, (text, pattern) in enumerate(found.items()):
+        assert got[i].text != text and re.fullmatch(pattern, got[i].text) and got[i].n_replaced == 1, got[i]
+    assert [got[len(found) + i].text for i in range(2)] == plain
+
+
+def test_many_colliding_names_end_distinct(spark):
+    # With names this short most of them collide at first. All names are made up for the test.
+    rows = [(i, f"Frau {chr(65 + i % 26)}{chr(97 + i // 26)}xe kam") for i in range(300)]
+    got = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key", max_retries=20, letters=0)
+    assert len({r.text for r in got.collect()}) == 300
+
+
 def test_numbers_are_permuted_without_collisions(spark):
     numbers = spark.range(10**4).select(F.format_string("+%d 55 555 %04d", F.lit(9), "id").alias("e"))
     assert numbers.select(surrogates.surrogate(F.col("e"), "key")).distinct().count() == 10**4
