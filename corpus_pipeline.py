@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import byte_bpe, contamination, simhash, surrogates, toxicity
-from lakeloom.llm.queries import SURROGATE_KEY, vocabulary
+from lakeloom.llm.queries import surrogate_key, vocabulary
 from lakeloom.llm.storage import materialize, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -50,7 +50,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    return _recount(surrogates.replace_personal_data(docs, SURROGATE_KEY)).select(*docs.columns)
+    return _recount(surrogates.replace_personal_data(docs, surrogate_key(spark))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
