@@ -24,6 +24,8 @@ from lakeloom.session import ship_package
 
 WIDTHS = (1, 2, 3)
 SEGMENT = 64
+#: Words of a long text that are pooled at once; whole segments.
+RUN = 1024 * SEGMENT
 #: Thresholds lie on multiples of half a bin of the score's range.
 BINS = 1000
 
@@ -89,9 +91,20 @@ class ConvolutionalModel:
         mean = np.add.reduceat(top, begins) / counts[:, None]
         return np.concatenate([first, second, mean], axis=1), (x, place, counts, peak, top, is_first, second)
 
+    def _pool_runs(self, ids: np.ndarray) -> np.ndarray:
+        """``_pool`` of one text; each run also sees the first words of the next one, which windows reach."""
+        tops = []
+        for k in range(0, len(ids), RUN):
+            part = ids[k:k + RUN + max(WIDTHS) - 1]
+            tops.append(self._pool(part, np.array([0, len(part)]))[1][4][:RUN // SEGMENT])
+        top = np.concatenate(tops)
+        second, first = np.partition(top, -2, axis=0)[-2:]
+        return np.concatenate([first, second, top.mean(axis=0)])[None]
+
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Probability of label 1 for each text."""
-        logits = self._pool(ids, bounds)[0] @ self.weights["out"] + self.weights["bias"]
+        """Probability of label 1 for each text. A single text of very many words is pooled in runs of segments."""
+        features = self._pool(ids, bounds)[0] if len(bounds) > 2 or len(ids) <= RUN else self._pool_runs(ids)
+        logits = features @ self.weights["out"] + self.weights["bias"]
         return 1 / (1 + np.exp(-logits.astype(np.float64)))
 
     def _gradients(self, ids: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:

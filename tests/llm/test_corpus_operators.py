@@ -351,6 +351,17 @@ def test_score_of_a_text_does_not_depend_on_its_neighbours():
         assert np.allclose(together, [alone[i] for i in order], atol=1e-5)
 
 
+def test_long_texts_are_pooled_in_runs(monkeypatch):
+    model, rng = toxicity.ConvolutionalModel(), np.random.default_rng(10)
+    model.embedding[:-1] = rng.normal(0, 1, model.embedding[:-1].shape)
+    for n in (257, 1000, 1024, 1025):
+        ids = (rng.integers(0, model.buckets, (n, 2)) + [0, model.buckets]).astype(np.int32)
+        whole = model.score(ids, np.array([0, n]))
+        monkeypatch.setattr(toxicity, "RUN", 256)
+        assert np.allclose(model.score(ids, np.array([0, n])), whole, atol=1e-5)
+        monkeypatch.undo()
+
+
 def test_thresholds_separate_counted_scores():
     assert toxicity.best_threshold({900: (5, 5), 600: (2, 2), 100: (50, 1)}, 0.5) == (600 + 101) / 2000
     assert toxicity.best_threshold({900: (5, 0)}, 0.4) == toxicity.best_threshold({}, 0.4) == 0.4
