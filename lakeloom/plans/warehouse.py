@@ -355,6 +355,3 @@ FROM rental r LEFT JOIN (
   FROM payment WHERE rental_id IS NOT NULL GROUP BY rental_id
 ) p ON p.rental_id = r.rental_id
 """
-RENTAL_REPORT_ALL_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({getattr(rentals, name.upper() + '_SQL')}) q"
-    for name in RENTAL_REPORT)
