@@ -146,17 +146,21 @@ def _hexadecimal(entity: Column, digest: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, retries: dict[str, int] | None = None, kind: Column | None = None, woman: Column | None = None,
-              letters: int = NAME_LETTERS) -> Column:
+              letters: int = NAME_LETTERS, numbers: bool = True) -> Column:
     """The keyed replacement of a detected entity, whose form tells the kind if none is given.
 
     Names are replaced word by word, as ``given`` or ``family``; ``woman`` tells their gender.
     ``retries`` numbers further attempts by canonical form, and ``letters`` is the length of names.
+    Without ``numbers`` the expression is smaller, and wrong for kinds that are permuted.
     """
     def made(x: Column) -> Column:
         domain = F.lower(F.substring_index(x.entity, "@", -1))
         email = F.concat(_letters(x.digest, 1, 20), F.lit("@"), bind(_digest(key, domain), lambda d: _letters(d, 1, 8)), F.lit("."), F.substring_index(domain, ".", -1))
-        return (F.when(x.kind == "email", email).when(x.kind == "address", _address(key, x.entity)).when(x.kind == "address6", _hexadecimal(x.entity, x.digest)).when(x.kind.isin("phone", "card"), _digits(key, x.entity))
-                .when(x.kind.isin("given", "family"), _name(x.kind, F.lit(False) if woman is None else woman, x.entity, x.digest, letters)).otherwise(_secret(x.entity, x.digest)))
+        new = F.when(x.kind == "email", email).when(x.kind == "address6", _hexadecimal(x.entity, x.digest))
+        if numbers:
+            new = new.when(x.kind == "address", _address(key, x.entity)).when(x.kind.isin("phone", "card"), _digits(key, x.entity))
+        return (new.when(x.kind.isin("given", "family"), _name(x.kind, F.lit(False) if woman is None else woman, x.entity, x.digest, letters))
+                .otherwise(_secret(x.entity, x.digest)))
 
     def drawn(x: Column) -> Column:
         attempt = F.lit("0")
@@ -218,9 +222,10 @@ def distinct_entities(docs: DataFrame, text: str) -> DataFrame:
 def colliding(entities: DataFrame, key: str, retries: dict[str, int], letters: int, limit: int) -> list[str]:
     """Canonical forms, all but the first of each group, whose surrogates are equal; at most ``limit`` + 1."""
     entity, kind = F.col("entity"), F.col("kind")
-    made = entities.select(canonical(entity, kind).alias("form"), bind(surrogate(entity, key, retries, kind, F.col("woman"), letters), lambda new: canonical(new, kind)).alias("new"))
-    first = made.groupBy("new").agg(F.min("form").alias("first"), F.max("form").alias("last")).where("first < last")
-    return [r.form for r in made.join(first, "new").where("form > first").select("form").distinct().limit(limit + 1).collect()]
+    new = bind(surrogate(entity, key, retries, kind, F.col("woman"), letters, numbers=False), lambda made: canonical(made, kind))
+    groups = entities.select(canonical(entity, kind).alias("form"), new.alias("new")).groupBy("new").agg(F.array_sort(F.collect_set("form")).alias("forms"))
+    again = groups.where(F.size("forms") > 1).select(F.explode(F.slice("forms", 2, limit + 1)).alias("form"))
+    return [r.form for r in again.distinct().limit(limit + 1).collect()]
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", max_retries: int = 100, letters: int = NAME_LETTERS) -> DataFrame:
