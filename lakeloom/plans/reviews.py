@@ -51,12 +51,12 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def write_snapshot(cleaned: DataFrame, path: str) -> bool:
-    """Write the cleaned snapshot as CSV with header, replacing the previous one. An input
+    """Write the cleaned snapshot as CSV with header, newest first, replacing the previous one. An input
     without data rows takes the no-data branch and leaves ``path`` untouched. Pass unsorted
     rows, so that the test for data rows reads only the first of them."""
     if cleaned.isEmpty():
         return False
-    write_csv(cleaned, path)
+    write_csv(newest_first(cleaned), path)
     return True
 
 
