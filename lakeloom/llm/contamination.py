@@ -108,7 +108,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
     # A text may have very many copies: they are dealt over several tasks, each with what was found in the text.
     found = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Words are counted before the join, so a caller that drops the text moves none of it.
-    count = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint")
+    count = F.size(_words(text)).cast("bigint")
     row = F.monotonically_increasing_id()
     counted = docs.withColumns({"n_words": count, "_row": row}).withColumns({
         # Texts without words match nothing, so each gets a key of its own.
