@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeloom.functions import day_key, micros_between, month_key, strip_spaces, whole_hours
 from lakeloom.operators import share
 from lakeloom.operators.components import connected
+from lakeloom.operators.partners import most_shared
 from lakeloom.plans.rentals import MONEY
 from lakeloom.session import fresh_path
 from lakeloom.sources import load_table
@@ -28,36 +29,14 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, crowded: int = 200) -> DataFrame:
     """Per film, the ``k`` films that share most baskets with it; ties by film_id.
 
-    A basket is what a customer rented on one day. Pairs are counted within baskets of up to
-    ``crowded`` films. A larger one would give a pair for any two of its films, so its films are
-    grouped by the crowded baskets they are in. Between two groups the number of shared baskets is
-    the same for all films, so besides counted pairs only the first few films of a group can matter.
+    A basket is what a customer rented on one day. Films in baskets of more than ``crowded`` films
+    are counted in blocks (see ``most_shared``); the result is the same for any value.
     """
-    basket = ["customer_id", "day"]
     rented = rental.where("customer_id is not null and rental_date is not null").join(
         inventory.where("film_id is not null").select("inventory_id", "film_id"), "inventory_id")
     rented = rented.select("customer_id", day_key("rental_date").alias("day"), "film_id").distinct()
-    large = rented.groupBy(*basket).count().where(F.col("count") > crowded).select(*basket)
-
-    small = rented.join(large, basket, "left_anti")
-    counted = small.join(small.withColumnRenamed("film_id", "other"), basket).where("film_id < other").groupBy("film_id", "other").agg(F.count(F.lit(1)).alias("n"))
-    both = F.explode(F.array(F.struct("film_id", "other"), F.struct(F.col("other").alias("film_id"), F.col("film_id").alias("other"))))
-    counted = counted.select(both.alias("p"), "n").select("p.*", "n")
-
-    groups = rented.join(large, basket, "left_semi").groupBy("film_id").agg(F.array_sort(F.collect_set(F.struct(*basket))).alias("own"))
-    first = groups.withColumn("at", F.row_number().over(Window.partitionBy("own").orderBy("film_id"))).where(F.col("at") <= k + 1)
-    kinds = groups.select("own").distinct().select("own", F.explode("own").alias("basket"))
-    near = kinds.join(kinds.withColumnRenamed("own", "theirs"), "basket").groupBy("own", "theirs").agg(F.count(F.lit(1)).alias("n"))
-    near = near.join(first.select(F.col("own").alias("theirs"), F.col("film_id").alias("other")), "theirs")
-    near = near.withColumn("at", F.row_number().over(Window.partitionBy("own").orderBy(F.desc("n"), "other"))).where(F.col("at") <= k + 1)
-    crowd = groups.join(near, "own").where("film_id != other").select("film_id", "other", "n")
-
-    shared = counted.join(groups, "film_id", "left").join(groups.select(F.col("film_id").alias("other"), F.col("own").alias("theirs")), "other", "left")
-    extra = F.coalesce(F.size(F.array_intersect("own", "theirs")), F.lit(0))
-    pairs = shared.select("film_id", "other", (F.col("n") + F.greatest(extra, F.lit(0))).alias("n")).union(crowd)
-    pairs = pairs.groupBy("film_id", "other").agg(F.max("n").alias("baskets"))
-    place = F.row_number().over(Window.partitionBy("film_id").orderBy(F.desc("baskets"), "other"))
-    return pairs.withColumn("position", place).where(F.col("position") <= k).select("film_id", "position", F.col("other").alias("other_film_id"), "baskets")
+    return most_shared(rented, ["customer_id", "day"], "film_id", k, crowded).select(
+        F.col("item").alias("film_id"), "position", F.col("other").alias("other_film_id"), F.col("n").alias("baskets"))
 
 
 def run_films_rented_together(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import permutations
 
 import pytest
 
+from lakeloom.operators import partners
 from lakeloom.plans import customers
 from tests.compare import data_dir
 
@@ -53,6 +54,28 @@ def test_crowded_baskets_count_like_others(spark):
         assert baskets_of(customers.films_rented_together(*tables, crowded=crowded)) == expected
 
 
+def rows_made(node):
+    """The most rows that any step of a finished plan has put out."""
+    kind, count = node.getClass().getSimpleName(), node.metrics().get("numOutputRows")
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    below += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+    return max([count.get().value() if count.isDefined() else 0, *map(rows_made, below)])
+
+
+@pytest.mark.parametrize("block_items", [8192, 40])
+def test_crowded_baskets_make_no_row_per_pair(spark, monkeypatch, block_items):
+    monkeypatch.setattr(partners, "BLOCK_ITEMS", block_items)
+    rng, day = random.Random(2), dt.datetime(2025, 1, 1)
+    copies = [(i, i) for i in range(300)]
+    rentals = [(i, customer, day) for customer in range(40) for i in rng.sample(range(300), 200)]
+    rentals += [(rng.randrange(300), 100 + rng.randrange(50), day) for _ in range(300)]
+    found = customers.films_rented_together(
+        spark.createDataFrame(rentals, "inventory_id long, customer_id long, rental_date timestamp_ntz"),
+        spark.createDataFrame(copies, "inventory_id long, film_id long"), crowded=100)
+    assert baskets_of(found) == plain_baskets(rentals, copies)
+    assert rows_made(found._jdf.queryExecution().executedPlan()) <= 2 * len(rentals)  # the baskets hold 800,000 pairs
+
+
 @SCALES
 def test_cohort_retention(spark, scale):
     months = defaultdict(set)
